@@ -1,0 +1,2 @@
+-- uses: fact_internet_sales
+SELECT DISTINCT product_category FROM fact_internet_sales

@@ -1,0 +1,4 @@
+-- uses: fact_internet_sales
+SELECT DISTINCT address_id, customer_id, list_price, product_category, product_name, product_subcategory,
+       sales_order_id, total_due
+FROM fact_internet_sales

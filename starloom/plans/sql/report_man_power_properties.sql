@@ -1,0 +1,12 @@
+-- uses: report_man_power
+-- One row per reported manpower row and attribute, with caption and unique name.
+WITH u AS (
+  SELECT fact_man_power_id, 'Department Name' AS attribute, department_name AS member_caption FROM report_man_power
+  UNION ALL SELECT fact_man_power_id, 'Fact Man Power ID', CAST(fact_man_power_id AS VARCHAR) FROM report_man_power
+  UNION ALL SELECT fact_man_power_id, 'Job Title', job_title FROM report_man_power
+  UNION ALL SELECT fact_man_power_id, 'Manager Name', manager_name FROM report_man_power
+  UNION ALL SELECT fact_man_power_id, 'Number Of Employees', CAST(number_of_employees AS VARCHAR) FROM report_man_power
+)
+SELECT fact_man_power_id, attribute, member_caption,
+       '[Fact Man Power].[' || attribute || '].&[' || coalesce(member_caption, '') || ']' AS member_unique_name
+FROM u
