@@ -1,0 +1,49 @@
+-- uses: dim_employee, dim_training, dim_manager, dim_department, dim_job_role, dim_sales, dim_date, dim_product_sales, dim_customer, fact_man_power, fact_employee_performance, fact_manager_sales, fact_employee_training, fact_internet_sales
+-- Orphan rows per declared reference of a fact.
+SELECT 'fact_man_power' AS child_table, 'manager_id,department_id' AS child_columns, 'dim_manager' AS parent_table,
+  (SELECT count(*) FROM fact_man_power c WHERE c.manager_id IS NOT NULL AND c.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_manager p WHERE p.manager_id = c.manager_id AND p.department_id = c.department_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_man_power' AS child_table, 'manager_id,department_id' AS child_columns, 'dim_employee' AS parent_table,
+  (SELECT count(*) FROM fact_man_power c WHERE c.manager_id IS NOT NULL AND c.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_employee p WHERE p.employee_id = c.manager_id AND p.department_id = c.department_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_man_power' AS child_table, 'department_id' AS child_columns, 'dim_department' AS parent_table,
+  (SELECT count(*) FROM fact_man_power c WHERE c.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_department p WHERE p.department_id = c.department_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_man_power' AS child_table, 'job_role_id' AS child_columns, 'dim_job_role' AS parent_table,
+  (SELECT count(*) FROM fact_man_power c WHERE c.job_role_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_job_role p WHERE p.job_role_id = c.job_role_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_employee_performance' AS child_table, 'sales_person_id,quota_date' AS child_columns, 'dim_sales' AS parent_table,
+  (SELECT count(*) FROM fact_employee_performance c WHERE c.sales_person_id IS NOT NULL AND c.quota_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_sales p WHERE p.sales_person_id = c.sales_person_id AND p.quota_date = c.quota_date)) AS orphan_rows
+UNION ALL
+SELECT 'fact_employee_performance' AS child_table, 'sales_person_id,department_id' AS child_columns, 'dim_employee' AS parent_table,
+  (SELECT count(*) FROM fact_employee_performance c WHERE c.sales_person_id IS NOT NULL AND c.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_employee p WHERE p.employee_id = c.sales_person_id AND p.department_id = c.department_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_employee_performance' AS child_table, 'quota_date' AS child_columns, 'dim_date' AS parent_table,
+  (SELECT count(*) FROM fact_employee_performance c WHERE c.quota_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date p WHERE p.full_date_alternate_key = c.quota_date)) AS orphan_rows
+UNION ALL
+SELECT 'fact_manager_sales' AS child_table, 'manager_id,department_id' AS child_columns, 'dim_manager' AS parent_table,
+  (SELECT count(*) FROM fact_manager_sales c WHERE c.manager_id IS NOT NULL AND c.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_manager p WHERE p.manager_id = c.manager_id AND p.department_id = c.department_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_manager_sales' AS child_table, 'manager_id,quota_date' AS child_columns, 'dim_sales' AS parent_table,
+  (SELECT count(*) FROM fact_manager_sales c WHERE c.manager_id IS NOT NULL AND c.quota_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_sales p WHERE p.sales_person_id = c.manager_id AND p.quota_date = c.quota_date)) AS orphan_rows
+UNION ALL
+SELECT 'fact_manager_sales' AS child_table, 'quota_date' AS child_columns, 'dim_date' AS parent_table,
+  (SELECT count(*) FROM fact_manager_sales c WHERE c.quota_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date p WHERE p.full_date_alternate_key = c.quota_date)) AS orphan_rows
+UNION ALL
+SELECT 'fact_employee_training' AS child_table, 'employee_id,department_id' AS child_columns, 'dim_employee' AS parent_table,
+  (SELECT count(*) FROM fact_employee_training c WHERE c.employee_id IS NOT NULL AND c.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_employee p WHERE p.employee_id = c.employee_id AND p.department_id = c.department_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_employee_training' AS child_table, 'manager_id,department_id' AS child_columns, 'dim_manager' AS parent_table,
+  (SELECT count(*) FROM fact_employee_training c WHERE c.manager_id IS NOT NULL AND c.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_manager p WHERE p.manager_id = c.manager_id AND p.department_id = c.department_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_employee_training' AS child_table, 'department_id' AS child_columns, 'dim_department' AS parent_table,
+  (SELECT count(*) FROM fact_employee_training c WHERE c.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_department p WHERE p.department_id = c.department_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_employee_training' AS child_table, 'training_id' AS child_columns, 'dim_training' AS parent_table,
+  (SELECT count(*) FROM fact_employee_training c WHERE c.training_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_training p WHERE p.training_id = c.training_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_internet_sales' AS child_table, 'customer_id,sales_order_id,address_id' AS child_columns, 'dim_customer' AS parent_table,
+  (SELECT count(*) FROM fact_internet_sales c WHERE c.customer_id IS NOT NULL AND c.sales_order_id IS NOT NULL AND c.address_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_customer p WHERE p.customer_id = c.customer_id AND p.sales_order_id = c.sales_order_id AND p.address_id = c.address_id)) AS orphan_rows
+UNION ALL
+SELECT 'fact_internet_sales' AS child_table, 'product_id,sales_order_id' AS child_columns, 'dim_product_sales' AS parent_table,
+  (SELECT count(*) FROM fact_internet_sales c WHERE c.product_id IS NOT NULL AND c.sales_order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_product_sales p WHERE p.product_id = c.product_id AND p.sales_order_id = c.sales_order_id)) AS orphan_rows

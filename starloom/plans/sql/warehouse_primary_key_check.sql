@@ -1,0 +1,71 @@
+-- uses: dim_employee, dim_training, dim_manager, dim_department, dim_job_role, dim_sales, dim_date, dim_product_sales, dim_customer, fact_man_power, fact_employee_performance, fact_manager_sales, fact_employee_training, fact_internet_sales
+-- Null key parts and repeated keys per warehouse table.
+SELECT 'dim_employee' AS table_name,
+  (SELECT count(*) FROM dim_employee WHERE employee_id IS NULL OR department_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT employee_id, department_id FROM dim_employee WHERE NOT (employee_id IS NULL OR department_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_employee WHERE NOT (employee_id IS NULL OR department_id IS NULL) GROUP BY employee_id, department_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'dim_training' AS table_name,
+  (SELECT count(*) FROM dim_training WHERE training_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT training_id FROM dim_training WHERE NOT (training_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_training WHERE NOT (training_id IS NULL) GROUP BY training_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'dim_manager' AS table_name,
+  (SELECT count(*) FROM dim_manager WHERE manager_id IS NULL OR department_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT manager_id, department_id FROM dim_manager WHERE NOT (manager_id IS NULL OR department_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_manager WHERE NOT (manager_id IS NULL OR department_id IS NULL) GROUP BY manager_id, department_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'dim_department' AS table_name,
+  (SELECT count(*) FROM dim_department WHERE department_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT department_id FROM dim_department WHERE NOT (department_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_department WHERE NOT (department_id IS NULL) GROUP BY department_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'dim_job_role' AS table_name,
+  (SELECT count(*) FROM dim_job_role WHERE job_role_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT job_role_id FROM dim_job_role WHERE NOT (job_role_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_job_role WHERE NOT (job_role_id IS NULL) GROUP BY job_role_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'dim_sales' AS table_name,
+  (SELECT count(*) FROM dim_sales WHERE sales_person_id IS NULL OR quota_date IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT sales_person_id, quota_date FROM dim_sales WHERE NOT (sales_person_id IS NULL OR quota_date IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_sales WHERE NOT (sales_person_id IS NULL OR quota_date IS NULL) GROUP BY sales_person_id, quota_date HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'dim_date' AS table_name,
+  (SELECT count(*) FROM dim_date WHERE full_date_alternate_key IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT full_date_alternate_key FROM dim_date WHERE NOT (full_date_alternate_key IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_date WHERE NOT (full_date_alternate_key IS NULL) GROUP BY full_date_alternate_key HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'dim_product_sales' AS table_name,
+  (SELECT count(*) FROM dim_product_sales WHERE product_id IS NULL OR sales_order_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT product_id, sales_order_id FROM dim_product_sales WHERE NOT (product_id IS NULL OR sales_order_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_product_sales WHERE NOT (product_id IS NULL OR sales_order_id IS NULL) GROUP BY product_id, sales_order_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'dim_customer' AS table_name,
+  (SELECT count(*) FROM dim_customer WHERE customer_id IS NULL OR sales_order_id IS NULL OR address_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT customer_id, sales_order_id, address_id FROM dim_customer WHERE NOT (customer_id IS NULL OR sales_order_id IS NULL OR address_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_customer WHERE NOT (customer_id IS NULL OR sales_order_id IS NULL OR address_id IS NULL) GROUP BY customer_id, sales_order_id, address_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'fact_man_power' AS table_name,
+  (SELECT count(*) FROM fact_man_power WHERE fact_man_power_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT fact_man_power_id FROM fact_man_power WHERE NOT (fact_man_power_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact_man_power WHERE NOT (fact_man_power_id IS NULL) GROUP BY fact_man_power_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'fact_employee_performance' AS table_name,
+  (SELECT count(*) FROM fact_employee_performance WHERE fact_personel_sales_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT fact_personel_sales_id FROM fact_employee_performance WHERE NOT (fact_personel_sales_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact_employee_performance WHERE NOT (fact_personel_sales_id IS NULL) GROUP BY fact_personel_sales_id HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'fact_manager_sales' AS table_name,
+  (SELECT count(*) FROM fact_manager_sales WHERE manager_id IS NULL OR quota_date IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT manager_id, quota_date FROM fact_manager_sales WHERE NOT (manager_id IS NULL OR quota_date IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact_manager_sales WHERE NOT (manager_id IS NULL OR quota_date IS NULL) GROUP BY manager_id, quota_date HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'fact_employee_training' AS table_name,
+  (SELECT count(*) FROM fact_employee_training WHERE training_id IS NULL OR manager_id IS NULL OR department_name IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT training_id, manager_id, department_name FROM fact_employee_training WHERE NOT (training_id IS NULL OR manager_id IS NULL OR department_name IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact_employee_training WHERE NOT (training_id IS NULL OR manager_id IS NULL OR department_name IS NULL) GROUP BY training_id, manager_id, department_name HAVING count(*) > 1)) AS rows_in_repeats
+UNION ALL
+SELECT 'fact_internet_sales' AS table_name,
+  (SELECT count(*) FROM fact_internet_sales WHERE customer_id IS NULL OR address_id IS NULL OR product_id IS NULL OR sales_order_id IS NULL) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT customer_id, address_id, product_id, sales_order_id FROM fact_internet_sales WHERE NOT (customer_id IS NULL OR address_id IS NULL OR product_id IS NULL OR sales_order_id IS NULL) GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact_internet_sales WHERE NOT (customer_id IS NULL OR address_id IS NULL OR product_id IS NULL OR sales_order_id IS NULL) GROUP BY customer_id, address_id, product_id, sales_order_id HAVING count(*) > 1)) AS rows_in_repeats

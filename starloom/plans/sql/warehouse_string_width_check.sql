@@ -1,0 +1,103 @@
+-- uses: dim_employee, dim_training, dim_manager, dim_department, dim_job_role, dim_sales, dim_date, dim_product_sales, dim_customer, fact_man_power, fact_employee_performance, fact_manager_sales, fact_employee_training, fact_internet_sales
+-- Values longer than their declared width, trailing spaces ignored.
+SELECT 'dim_employee' AS table_name, 'first_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_employee WHERE length(rtrim(first_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_employee' AS table_name, 'last_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_employee WHERE length(rtrim(last_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_employee' AS table_name, 'department_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_employee WHERE length(rtrim(department_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_employee' AS table_name, 'job_title' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_employee WHERE length(rtrim(job_title)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_employee' AS table_name, 'gender' AS column_name, CAST(1 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_employee WHERE length(rtrim(gender)) > 1) AS violating_rows
+UNION ALL
+SELECT 'dim_employee' AS table_name, 'marital_status' AS column_name, CAST(1 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_employee WHERE length(rtrim(marital_status)) > 1) AS violating_rows
+UNION ALL
+SELECT 'dim_training' AS table_name, 'training_name' AS column_name, CAST(100 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_training WHERE length(rtrim(training_name)) > 100) AS violating_rows
+UNION ALL
+SELECT 'dim_training' AS table_name, 'training_category' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_training WHERE length(rtrim(training_category)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_training' AS table_name, 'training_location' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_training WHERE length(rtrim(training_location)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_manager' AS table_name, 'manager_name' AS column_name, CAST(100 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_manager WHERE length(rtrim(manager_name)) > 100) AS violating_rows
+UNION ALL
+SELECT 'dim_manager' AS table_name, 'manager_job_title' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_manager WHERE length(rtrim(manager_job_title)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_department' AS table_name, 'department_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_department WHERE length(rtrim(department_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_job_role' AS table_name, 'job_title' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_job_role WHERE length(rtrim(job_title)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_date' AS table_name, 'day_name' AS column_name, CAST(20 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_date WHERE length(rtrim(day_name)) > 20) AS violating_rows
+UNION ALL
+SELECT 'dim_product_sales' AS table_name, 'product_name' AS column_name, CAST(100 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_product_sales WHERE length(rtrim(product_name)) > 100) AS violating_rows
+UNION ALL
+SELECT 'dim_product_sales' AS table_name, 'product_subcategory' AS column_name, CAST(255 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_product_sales WHERE length(rtrim(product_subcategory)) > 255) AS violating_rows
+UNION ALL
+SELECT 'dim_product_sales' AS table_name, 'product_category' AS column_name, CAST(255 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_product_sales WHERE length(rtrim(product_category)) > 255) AS violating_rows
+UNION ALL
+SELECT 'dim_customer' AS table_name, 'customer_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_customer WHERE length(rtrim(customer_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_customer' AS table_name, 'account_number' AS column_name, CAST(40 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_customer WHERE length(rtrim(account_number)) > 40) AS violating_rows
+UNION ALL
+SELECT 'dim_customer' AS table_name, 'customer_email_address' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_customer WHERE length(rtrim(customer_email_address)) > 50) AS violating_rows
+UNION ALL
+SELECT 'dim_customer' AS table_name, 'phone_number' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM dim_customer WHERE length(rtrim(phone_number)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_man_power' AS table_name, 'department_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_man_power WHERE length(rtrim(department_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_man_power' AS table_name, 'manager_name' AS column_name, CAST(100 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_man_power WHERE length(rtrim(manager_name)) > 100) AS violating_rows
+UNION ALL
+SELECT 'fact_man_power' AS table_name, 'job_title' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_man_power WHERE length(rtrim(job_title)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_employee_performance' AS table_name, 'name' AS column_name, CAST(100 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_employee_performance WHERE length(rtrim(name)) > 100) AS violating_rows
+UNION ALL
+SELECT 'fact_manager_sales' AS table_name, 'manager_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_manager_sales WHERE length(rtrim(manager_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_manager_sales' AS table_name, 'job_title' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_manager_sales WHERE length(rtrim(job_title)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_employee_training' AS table_name, 'training_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_employee_training WHERE length(rtrim(training_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_employee_training' AS table_name, 'department_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_employee_training WHERE length(rtrim(department_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_employee_training' AS table_name, 'training_category' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_employee_training WHERE length(rtrim(training_category)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_employee_training' AS table_name, 'training_location' AS column_name, CAST(20 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_employee_training WHERE length(rtrim(training_location)) > 20) AS violating_rows
+UNION ALL
+SELECT 'fact_internet_sales' AS table_name, 'product_name' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_internet_sales WHERE length(rtrim(product_name)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_internet_sales' AS table_name, 'product_category' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_internet_sales WHERE length(rtrim(product_category)) > 50) AS violating_rows
+UNION ALL
+SELECT 'fact_internet_sales' AS table_name, 'product_subcategory' AS column_name, CAST(50 AS INTEGER) AS width,
+  (SELECT count(*) FROM fact_internet_sales WHERE length(rtrim(product_subcategory)) > 50) AS violating_rows
