@@ -55,8 +55,8 @@ def line_amount(qty: Column | str = "order_qty", price: Column | str = "unit_pri
 
 
 def line_gross(qty: Column | str = "order_qty", price: Column | str = "unit_price") -> Column:
-    """order_qty x unit_price, exact."""
-    return (col(qty).cast(DecimalType(10, 0)) * col(price)).cast(SUM4)
+    """order_qty x unit_price, exact (quantities may be summed counts)."""
+    return (col(qty).cast(DecimalType(18, 0)) * col(price)).cast(WIDE4)
 
 
 def week_of_year_sunday(d: Column | str) -> Column:
