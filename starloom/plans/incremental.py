@@ -81,13 +81,15 @@ def current_order_headers(spark: SparkSession, table_path: str) -> DataFrame:
     return order_header_log(spark, table_path).current()
 
 
-# Validation of arriving order lines: rules in the order they are checked.
-LINE_RULES = [
-    ("bad_quantity", ~(F.col("order_qty") > 0)),
-    ("bad_price", ~(F.col("unit_price") >= 0)),
-    ("bad_discount", ~((F.col("unit_price_discount") >= 0) & (F.col("unit_price_discount") < 1))),
-    ("unknown_order", ~F.col("_known_order")),
-]
+def line_rules() -> list[tuple[str, object]]:
+    """Validation of arriving order lines: (reason, failed condition), in the
+    order they are checked."""
+    return [
+        ("bad_quantity", ~(F.col("order_qty") > 0)),
+        ("bad_price", ~(F.col("unit_price") >= 0)),
+        ("bad_discount", ~((F.col("unit_price_discount") >= 0) & (F.col("unit_price_discount") < 1))),
+        ("unknown_order", ~F.col("_known_order")),
+    ]
 
 
 def classify_order_lines(order_detail: DataFrame, order_header: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def classify_order_lines(order_detail: DataFrame, order_header: DataFrame) -> Da
     lines = order_detail.distinct().join(known, "sales_order_id", "left").withColumn(
         "_known_order", F.coalesce(F.col("_known_order"), F.lit(False)))
     reason = None
-    for name, failed in LINE_RULES:
+    for name, failed in line_rules():
         failed = F.coalesce(failed, F.lit(True))
         reason = F.when(failed, F.lit(name)) if reason is None else reason.when(failed, F.lit(name))
     columns = SOURCE_SCHEMAS["order_detail"].fieldNames()
