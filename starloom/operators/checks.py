@@ -22,8 +22,8 @@ def _all_set(cols: Sequence[str]):
 
 
 def primary_key_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: null_key_rows, repeated_keys (distinct non-null keys on 2+ rows)
-    and rows_in_repeats.  Counting per key is map-side combined, so a hot key
+    """One row: null_key_rows, repeated_keys (distinct non-null keys on 2+ rows),
+    rows_in_repeats and rows.  Counting per key is map-side combined, so a hot key
     costs no more than any other."""
     keys = list(keys)
     per_key = (df.select(*keys, _any_null(keys).alias("_null"))
@@ -33,6 +33,7 @@ def primary_key_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).cast("long").alias("null_key_rows"),
         F.count(F.when(repeated, 1)).cast("long").alias("repeated_keys"),
         F.coalesce(F.sum(F.when(repeated, F.col("_n"))), F.lit(0)).cast("long").alias("rows_in_repeats"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
     )
 
 

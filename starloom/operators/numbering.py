@@ -1,12 +1,19 @@
 """Dense surrogate keys and global ranks without a single-partition window.
 
 ``row_number() OVER (ORDER BY ...)`` with no partition plans as
-``Exchange SinglePartition``: every row passes through one task.  Here the rows
-are range-partitioned and sorted by the ordering instead, materialised with a
-reliable checkpoint (range bounds are sampled and could differ between two
-evaluations), and each partition's position is offset by the row count of all
-partitions before it.  Only the per-partition counts - one row per partition -
-are combined centrally.
+``Exchange SinglePartition``: every row passes through one task.  Here:
+
+1. Exact copies are collapsed into one row with a count (map-side combined),
+   so a large group of copies costs one row.
+2. The distinct rows are range-partitioned and sorted by the ordering plus a
+   hash of the whole row; the hash spreads rows that tie on the ordering over
+   several range partitions instead of one.
+3. The sorted rows are materialised with a reliable checkpoint (range bounds
+   are sampled and could differ between two evaluations), and each partition
+   is offset by the row counts of the partitions before it.  Only per-partition
+   totals - one row per partition - are combined centrally.
+4. Ranks take the first position of each distinct ordering value; copies are
+   expanded back in bounded chunks, spread over the cluster when large.
 """
 
 from __future__ import annotations
@@ -19,40 +26,98 @@ from pyspark.sql import functions as F
 from starloom.session import shared_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+COPY_CHUNK = 100_000  # copies expanded by one task at most
+
+_DIRECTIONS = {
+    "asc": Column.asc, "desc": Column.desc,
+    "asc_nulls_first": Column.asc_nulls_first, "asc_nulls_last": Column.asc_nulls_last,
+    "desc_nulls_first": Column.desc_nulls_first, "desc_nulls_last": Column.desc_nulls_last,
+}
+
+OrderItem = str | tuple[str, str]
 
 
-def _cols(order_by: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order_by]
+def _parse(order_by: Sequence[OrderItem]) -> list[tuple[str, str]]:
+    items = []
+    for item in order_by:
+        name, direction = (item, "asc") if isinstance(item, str) else item
+        if direction not in _DIRECTIONS:
+            raise ValueError(f"unknown sort direction {direction}")
+        items.append((name, direction))
+    return items
 
 
-def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str,
+def number_rows(df: DataFrame, order_by: Sequence[OrderItem], name: str,
                 method: str = "row_number", start: int = 1) -> DataFrame:
     """Add ``name`` numbering the rows by ``order_by``.
 
-    ``method="row_number"`` gives dense keys start..start+N-1 (ties in any
-    order); ``method="rank"`` gives tied rows the same number and skips after
-    them, like SQL ``RANK()``.  Results do not depend on the partition count.
+    ``order_by`` lists column names, ascending, or ``(column, direction)`` with
+    a direction such as ``"desc"`` or ``"asc_nulls_first"``.  With
+    ``method="row_number"`` the keys are dense, start..start+N-1, ties in any
+    order; with ``method="rank"`` tied rows share the number of the first of
+    them and the next number is skipped, like SQL ``RANK()``.  Results do not
+    depend on the partitioning of ``df``.
     """
     if method not in ("row_number", "rank"):
         raise ValueError(f"unknown numbering method {method}")
     shared_dir(df.sparkSession)
-    keys = _cols(order_by)
-    staged = df.orderBy(*keys).checkpoint(eager=True)
+    items = _parse(order_by)
+    columns = df.columns
+    sort = [_DIRECTIONS[d](F.col(c)) for c, d in items]
+
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_nr_c"))
+    spread = F.xxhash64(*[F.col(c) for c in columns])
+    staged = distinct.orderBy(*sort, spread).checkpoint(eager=True)
+
     tagged = staged.withColumn("_nr_id", F.monotonically_increasing_id())
     tagged = tagged.select(
         "*",
         F.shiftright("_nr_id", _POS_BITS).alias("_nr_part"),
         F.col("_nr_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_nr_pos"),
     )
-    counts = tagged.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_n"))
+    inside = Window.partitionBy("_nr_part").orderBy("_nr_pos").rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn("_nr_before", F.coalesce(F.sum("_nr_c").over(inside), F.lit(0)))
+    totals = tagged.groupBy("_nr_part").agg(F.sum("_nr_c").alias("_nr_n"))
     # One row per partition: a bounded table, safe to order centrally and broadcast.
-    before = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_nr_part", F.coalesce(F.sum("_nr_n").over(before), F.lit(0)).alias("_nr_off"))
+    earlier = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_nr_part", F.coalesce(F.sum("_nr_n").over(earlier), F.lit(0)).alias("_nr_off"))
+    placed = (tagged.join(F.broadcast(offsets), "_nr_part")
+              .withColumn("_nr_first", F.col("_nr_off") + F.col("_nr_before") + F.lit(start))
+              .select(*columns, "_nr_c", "_nr_first"))
+
     if method == "rank":
-        # Range partitioning sends equal keys to one partition, so a rank within
-        # the partition plus the offset is the global rank.
-        local = F.rank().over(Window.partitionBy("_nr_part").orderBy(*keys)) - 1
-        tagged = tagged.withColumn("_nr_pos", local.cast("long"))
-    numbered = tagged.join(F.broadcast(offsets), "_nr_part")
-    numbered = numbered.withColumn(name, (F.col("_nr_off") + F.col("_nr_pos") + F.lit(start)).cast("long"))
-    return numbered.drop("_nr_id", "_nr_part", "_nr_pos", "_nr_off")
+        keys = {c: f"_nr_key{i}" for i, (c, _) in enumerate(items)}
+        firsts = (placed.groupBy(*[F.col(c).alias(k) for c, k in keys.items()])
+                  .agg(F.min("_nr_first").alias("_nr_rank")))
+        condition = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
+        placed = (placed.join(firsts, condition)
+                  .select(*columns, "_nr_c", F.col("_nr_rank").alias("_nr_first")))
+        per_copy = F.lit(0)
+    else:
+        per_copy = F.lit(1)
+    return _expand_copies(placed, columns, name, per_copy)
+
+
+def _expand_copies(placed: DataFrame, columns: list[str], name: str, per_copy: Column) -> DataFrame:
+    """One output row per copy; copy i of a row gets ``_nr_first + i * per_copy``.
+
+    Rows with up to ``COPY_CHUNK`` copies expand where they are.  Larger groups
+    are cut into chunks first and the chunks redistributed, so no task expands
+    more than one chunk's worth of a hot group.
+    """
+    small = placed.where(F.col("_nr_c") <= COPY_CHUNK).select(
+        *columns, "_nr_first", F.lit(0).cast("long").alias("_nr_base"), F.col("_nr_c").alias("_nr_size"))
+    big = placed.where(F.col("_nr_c") > COPY_CHUNK)
+    chunks = (big.select(*columns, "_nr_first", "_nr_c",
+                         F.explode(F.sequence(F.lit(0).cast("long"),
+                                              F.floor((F.col("_nr_c") - 1) / F.lit(COPY_CHUNK)).cast("long")))
+                         .alias("_nr_chunk"))
+              .repartition("_nr_first", "_nr_chunk")
+              .select(*columns, "_nr_first", (F.col("_nr_chunk") * COPY_CHUNK).alias("_nr_base"),
+                      F.least(F.lit(COPY_CHUNK).cast("long"),
+                              F.col("_nr_c") - F.col("_nr_chunk") * COPY_CHUNK).alias("_nr_size")))
+    parts = small.unionByName(chunks)
+    expanded = parts.select(*columns, "_nr_first", "_nr_base",
+                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nr_size") - 1)).alias("_nr_i"))
+    number = F.col("_nr_first") + (F.col("_nr_base") + F.col("_nr_i")) * per_copy
+    return expanded.select(*columns, number.cast("long").alias(name))

@@ -89,7 +89,7 @@ def build_dim_job_role(src: Sources) -> DataFrame:
     rows = roster(src, src.employee.select("business_entity_id", "job_title"))
     groups = (rows.groupBy(title_key("job_title").alias("title_key"), "department_id")
               .agg(F.min("job_title").alias("job_title"), F.count(F.lit(1)).alias("employee_count")))
-    numbered = number_rows(groups, [F.col("title_key").asc_nulls_first(), "department_id"], "job_role_id")
+    numbered = number_rows(groups, [("title_key", "asc_nulls_first"), "department_id"], "job_role_id")
     return conform(numbered, TABLES["dim_job_role"])
 
 

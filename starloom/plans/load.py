@@ -10,7 +10,8 @@ repaired by running it again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ from starloom.sources import Sources
 
 TABLE_ORDER = DIMENSION_NAMES + FACT_NAMES
 
+# Independent tables are written by concurrent Spark jobs; small jobs then
+# overlap instead of queueing, and large ones share the cluster's slots.
+CONCURRENT_JOBS = 4
+
+
+def _run_all(tasks: Iterable[Callable[[], object]]) -> list:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -81,24 +91,28 @@ def stage_tables(src: Sources, staging_root: str) -> dict[str, DataFrame]:
     """
     spark = src.spark
     staged: dict[str, DataFrame] = {}
-    for name in DIMENSION_NAMES:
-        path = f"{staging_root}/{name}"
-        dimensions.BUILDERS[name](src).write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.schema(TABLES[name].schema).parquet(path)
-    d = Dimensions(src, frames=staged)
-    for name in FACT_NAMES:
-        path = f"{staging_root}/{name}"
-        facts.BUILDERS[name](d).write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.schema(TABLES[name].schema).parquet(path)
+
+    def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
+        def task() -> None:
+            path = f"{staging_root}/{name}"
+            build().write.mode("overwrite").parquet(path)
+            staged[name] = spark.read.schema(TABLES[name].schema).parquet(path)
+        return task
+
+    _run_all(stage(name, lambda name=name: dimensions.BUILDERS[name](src)) for name in DIMENSION_NAMES)
+    d = Dimensions(src, frames=dict(staged))
+    _run_all(stage(name, lambda name=name: facts.BUILDERS[name](d)) for name in FACT_NAMES)
     return staged
 
 
-def primary_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: null_key_rows, repeated_keys, rows_in_repeats."""
-    return union_all([
+def primary_key_report(tables: Mapping[str, DataFrame], with_rows: bool = False) -> DataFrame:
+    """Per table: null_key_rows, repeated_keys, rows_in_repeats (and the row
+    count with ``with_rows``)."""
+    report = union_all([
         primary_key_summary(tables[name], TABLES[name].key).select(F.lit(name).alias("table_name"), "*")
         for name in TABLE_ORDER if name in tables
     ])
+    return report if with_rows else report.drop("rows")
 
 
 def foreign_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,18 +151,25 @@ def string_width_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
+def _check_tables(tables: Mapping[str, DataFrame]) -> tuple[set[str], dict[str, int]]:
+    """Names of the tables failing any check, and every table's row count.
+
+    The three reports run as concurrent jobs; each collects one row per
+    table, reference or column.
+    """
+    keys, refs, widths = _run_all([
+        lambda: primary_key_report(tables, with_rows=True).collect(),
+        lambda: foreign_key_report(tables).collect(),
+        lambda: string_width_report(tables).collect(),
+    ])
+    failing = {r.table_name for r in keys if r.null_key_rows or r.repeated_keys}
+    failing |= {r.child_table for r in refs if r.orphan_rows}
+    failing |= {r.table_name for r in widths if r.violating_rows}
+    return failing, {r.table_name: r.rows for r in keys}
+
+
 def _failing_tables(tables: Mapping[str, DataFrame]) -> set[str]:
-    failing = set()
-    for r in primary_key_report(tables).collect():
-        if r.null_key_rows or r.repeated_keys:
-            failing.add(r.table_name)
-    for r in foreign_key_report(tables).collect():
-        if r.orphan_rows:
-            failing.add(r.child_table)
-    for r in string_width_report(tables).collect():
-        if r.violating_rows:
-            failing.add(r.table_name)
-    return failing
+    return _check_tables(tables)[0]
 
 
 def build_warehouse(spark: SparkSession, source_root: str, warehouse_root: str | None = None) -> DataFrame:
@@ -162,14 +183,11 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse_root: str |
     staging_root = f"{warehouse_root}/_staging/{uuid.uuid4().hex}"
     src = Sources.read(spark, source_root)
     staged = stage_tables(src, staging_root)
-    failing = _failing_tables(staged)
-    results = []
-    for name in TABLE_ORDER:
-        rows = staged[name].count()
-        written = name not in failing
-        if written:
-            staged[name].write.mode("overwrite").parquet(f"{warehouse_root}/{name}")
-        results.append((name, rows, written))
+    failing, rows = _check_tables(staged)
+    passing = [name for name in TABLE_ORDER if name not in failing]
+    _run_all(lambda name=name: staged[name].write.mode("overwrite").parquet(f"{warehouse_root}/{name}")
+             for name in passing)
+    results = [(name, rows[name], name not in failing) for name in TABLE_ORDER]
     _remove_own_folder(spark, staging_root)
     schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType()),
                          StructField("written", BooleanType())])

@@ -53,19 +53,40 @@ def schema_problems(actual: StructType, declared: StructType) -> list[str]:
     return problems
 
 
+_VALIDATED: set[tuple] = set()
+
+
+def _file_identity(spark: SparkSession, path: str) -> tuple:
+    """(path, bytes, file count, modification time) of a file or folder, via Hadoop."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
+def validate_source(spark: SparkSession, path: str, name: str) -> None:
+    """Fail with a readable message when the file's schema (footer only) cannot
+    be read as declared.  A file already validated unchanged is not re-read."""
+    identity = (name, *_file_identity(spark, path))
+    if identity in _VALIDATED:
+        return
+    problems = schema_problems(spark.read.parquet(path).schema, SOURCE_SCHEMAS[name])
+    if problems:
+        raise SchemaDriftError(f"{name}: " + "; ".join(problems))
+    _VALIDATED.add(identity)
+
+
 def read_source(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read one source table with its declared schema.
 
-    With ``validate`` the file's own schema (footer only) is compared first, so
-    drift fails fast with a readable message instead of deep inside a job.
+    With ``validate`` the file's own schema is compared first, so drift fails
+    fast with a readable message instead of deep inside a job.
     """
-    declared = SOURCE_SCHEMAS[name]
     path = source_path(root, name)
     if validate:
-        problems = schema_problems(spark.read.parquet(path).schema, declared)
-        if problems:
-            raise SchemaDriftError(f"{name}: " + "; ".join(problems))
-    return spark.read.schema(declared).parquet(path)
+        validate_source(spark, path, name)
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 
 class Sources:
@@ -114,8 +135,10 @@ def ingest_sources(spark: SparkSession, root: str, target_root: str,
     names = list(names or SOURCE_SCHEMAS)
     problems = []
     for name in names:
-        found = schema_problems(spark.read.parquet(source_path(root, name)).schema, SOURCE_SCHEMAS[name])
-        problems += [f"{name}: {p}" for p in found]
+        try:
+            validate_source(spark, source_path(root, name), name)
+        except SchemaDriftError as err:
+            problems.append(str(err))
     if problems:
         raise SchemaDriftError("; ".join(problems))
     counts = []

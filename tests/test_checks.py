@@ -61,3 +61,23 @@ def test_create_schema_writes_empty_typed_tables(spark):
     t = spark.read.parquet(f"{root}/fact_internet_sales")
     assert t.count() == 0
     assert dict(t.dtypes)["list_price"] == "decimal(18,2)"
+
+
+def test_schema_drift_fails_before_writing(spark, tmp_path):
+    import shutil
+
+    from starloom.sources import SchemaDriftError, ingest_sources
+    from support import data_dir
+
+    root = tmp_path / "sources"
+    root.mkdir()
+    for name in ["department", "employee"]:
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", root / f"{name}.parquet")
+    bad = spark.read.parquet(str(root / "department.parquet")).drop("name")
+    bad.write.parquet(str(tmp_path / "department_bad"))
+    (root / "department.parquet").unlink()
+    shutil.copytree(tmp_path / "department_bad", root / "department.parquet")
+    target = tmp_path / "typed"
+    with pytest.raises(SchemaDriftError, match="missing column name"):
+        ingest_sources(spark, str(root), str(target), names=["employee", "department"])
+    assert not target.exists()

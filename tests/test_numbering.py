@@ -19,7 +19,7 @@ def test_row_numbers_are_dense_and_ordered(spark, partitions):
 def test_ranks_share_ties_and_skip(spark, partitions):
     values = [5, 3, 3, 9, 1, 3, 9, 7] * 50
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v long").repartition(partitions)
-    out = {r.i: r.r for r in number_rows(df, [F.col("v").asc()], "r", method="rank").collect()}
+    out = {r.i: r.r for r in number_rows(df, ["v"], "r", method="rank").collect()}
     ordered = sorted(values)
     for i, v in enumerate(values):
         assert out[i] == ordered.index(v) + 1
@@ -27,10 +27,23 @@ def test_ranks_share_ties_and_skip(spark, partitions):
 
 def test_descending_order_with_nulls(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (3, 7), (4, None)], "i long, v long")
-    out = {r.i: r.n for r in number_rows(df, [F.col("v").desc_nulls_last(), "i"], "n").collect()}
+    out = {r.i: r.n for r in number_rows(df, [("v", "desc_nulls_last"), "i"], "n").collect()}
     assert out == {3: 1, 2: 2, 1: 3, 4: 4}
 
 
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k long")
     assert number_rows(df, ["k"], "n").count() == 0
+
+
+def test_copies_and_hot_ties_are_numbered_exactly(spark, monkeypatch):
+    from starloom.operators import numbering
+
+    monkeypatch.setattr(numbering, "COPY_CHUNK", 7)
+    rows = [(1, "a")] * 40 + [(2, "b")] * 3 + [(2, "c")] * 20 + [(3, "d")]
+    df = spark.createDataFrame(rows, "k long, s string").repartition(5)
+    dense = sorted((r.n, r.k) for r in number_rows(df, ["k"], "n").collect())
+    assert [n for n, _ in dense] == list(range(1, 65))
+    assert [k for _, k in dense] == sorted(k for k, _ in rows)
+    ranks = sorted((r.k, r.r) for r in number_rows(df, ["k"], "r", method="rank").collect())
+    assert ranks == sorted([(1, 1)] * 40 + [(2, 41)] * 23 + [(3, 64)])
