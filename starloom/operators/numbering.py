@@ -3,17 +3,18 @@
 ``row_number() OVER (ORDER BY ...)`` with no partition plans as
 ``Exchange SinglePartition``: every row passes through one task.  Here:
 
-1. Exact copies are collapsed into one row with a count (map-side combined),
-   so a large group of copies costs one row.
-2. The distinct rows are range-partitioned and sorted by the ordering plus a
-   hash of the whole row; the hash spreads rows that tie on the ordering over
-   several range partitions instead of one.
-3. The sorted rows are materialised with a reliable checkpoint (range bounds
-   are sampled and could differ between two evaluations), and each partition
-   is offset by the row counts of the partitions before it.  Only per-partition
-   totals - one row per partition - are combined centrally.
-4. Ranks take the first position of each distinct ordering value; copies are
-   expanded back in bounded chunks, spread over the cluster when large.
+1. Rows are range-partitioned and sorted by the ordering plus a unique row
+   tag (``monotonically_increasing_id``) as the last key.  The tag breaks ties,
+   so rows that tie on the ordering - even a large group of exact copies - are
+   spread over several range partitions instead of landing in one.
+2. The sorted rows are materialised with a reliable checkpoint (range bounds
+   are sampled and the tag depends on input order, so a second evaluation
+   could differ), and each partition's positions are offset by the row counts
+   of the partitions before it.  Only per-partition counts - one row per
+   partition - are combined centrally.
+3. Ranks give every row the number of the first row with its ordering value:
+   one aggregation per distinct value, joined back (adaptive skew handling
+   splits a hot value).
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from starloom.session import shared_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-COPY_CHUNK = 100_000  # copies expanded by one task at most
 
 _DIRECTIONS = {
     "asc": Column.asc, "desc": Column.desc,
@@ -65,9 +65,8 @@ def number_rows(df: DataFrame, order_by: Sequence[OrderItem], name: str,
     columns = df.columns
     sort = [_DIRECTIONS[d](F.col(c)) for c, d in items]
 
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_nr_c"))
-    spread = F.xxhash64(*[F.col(c) for c in columns])
-    staged = distinct.orderBy(*sort, spread).checkpoint(eager=True)
+    tagged_input = df.withColumn("_nr_tie", F.monotonically_increasing_id())
+    staged = tagged_input.orderBy(*sort, "_nr_tie").drop("_nr_tie").checkpoint(eager=True)
 
     tagged = staged.withColumn("_nr_id", F.monotonically_increasing_id())
     tagged = tagged.select(
@@ -75,49 +74,17 @@ def number_rows(df: DataFrame, order_by: Sequence[OrderItem], name: str,
         F.shiftright("_nr_id", _POS_BITS).alias("_nr_part"),
         F.col("_nr_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_nr_pos"),
     )
-    inside = Window.partitionBy("_nr_part").orderBy("_nr_pos").rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumn("_nr_before", F.coalesce(F.sum("_nr_c").over(inside), F.lit(0)))
-    totals = tagged.groupBy("_nr_part").agg(F.sum("_nr_c").alias("_nr_n"))
+    counts = tagged.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_n"))
     # One row per partition: a bounded table, safe to order centrally and broadcast.
     earlier = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_nr_part", F.coalesce(F.sum("_nr_n").over(earlier), F.lit(0)).alias("_nr_off"))
-    placed = (tagged.join(F.broadcast(offsets), "_nr_part")
-              .withColumn("_nr_first", F.col("_nr_off") + F.col("_nr_before") + F.lit(start))
-              .select(*columns, "_nr_c", "_nr_first"))
+    offsets = counts.select("_nr_part", F.coalesce(F.sum("_nr_n").over(earlier), F.lit(0)).alias("_nr_off"))
+    numbered = (tagged.join(F.broadcast(offsets), "_nr_part")
+                .select(*columns, (F.col("_nr_off") + F.col("_nr_pos") + F.lit(start)).alias(name)))
 
     if method == "rank":
         keys = {c: f"_nr_key{i}" for i, (c, _) in enumerate(items)}
-        firsts = (placed.groupBy(*[F.col(c).alias(k) for c, k in keys.items()])
-                  .agg(F.min("_nr_first").alias("_nr_rank")))
+        firsts = (numbered.groupBy(*[F.col(c).alias(k) for c, k in keys.items()])
+                  .agg(F.min(name).alias("_nr_rank")))
         condition = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
-        placed = (placed.join(firsts, condition)
-                  .select(*columns, "_nr_c", F.col("_nr_rank").alias("_nr_first")))
-        per_copy = F.lit(0)
-    else:
-        per_copy = F.lit(1)
-    return _expand_copies(placed, columns, name, per_copy)
-
-
-def _expand_copies(placed: DataFrame, columns: list[str], name: str, per_copy: Column) -> DataFrame:
-    """One output row per copy; copy i of a row gets ``_nr_first + i * per_copy``.
-
-    Rows with up to ``COPY_CHUNK`` copies expand where they are.  Larger groups
-    are cut into chunks first and the chunks redistributed, so no task expands
-    more than one chunk's worth of a hot group.
-    """
-    small = placed.where(F.col("_nr_c") <= COPY_CHUNK).select(
-        *columns, "_nr_first", F.lit(0).cast("long").alias("_nr_base"), F.col("_nr_c").alias("_nr_size"))
-    big = placed.where(F.col("_nr_c") > COPY_CHUNK)
-    chunks = (big.select(*columns, "_nr_first", "_nr_c",
-                         F.explode(F.sequence(F.lit(0).cast("long"),
-                                              F.floor((F.col("_nr_c") - 1) / F.lit(COPY_CHUNK)).cast("long")))
-                         .alias("_nr_chunk"))
-              .repartition("_nr_first", "_nr_chunk")
-              .select(*columns, "_nr_first", (F.col("_nr_chunk") * COPY_CHUNK).alias("_nr_base"),
-                      F.least(F.lit(COPY_CHUNK).cast("long"),
-                              F.col("_nr_c") - F.col("_nr_chunk") * COPY_CHUNK).alias("_nr_size")))
-    parts = small.unionByName(chunks)
-    expanded = parts.select(*columns, "_nr_first", "_nr_base",
-                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nr_size") - 1)).alias("_nr_i"))
-    number = F.col("_nr_first") + (F.col("_nr_base") + F.col("_nr_i")) * per_copy
-    return expanded.select(*columns, number.cast("long").alias(name))
+        numbered = numbered.join(firsts, condition).select(*columns, F.col("_nr_rank").alias(name))
+    return numbered.withColumn(name, F.col(name).cast("long"))

@@ -36,10 +36,7 @@ def test_empty_input(spark):
     assert number_rows(df, ["k"], "n").count() == 0
 
 
-def test_copies_and_hot_ties_are_numbered_exactly(spark, monkeypatch):
-    from starloom.operators import numbering
-
-    monkeypatch.setattr(numbering, "COPY_CHUNK", 7)
+def test_copies_and_hot_ties_are_numbered_exactly(spark):
     rows = [(1, "a")] * 40 + [(2, "b")] * 3 + [(2, "c")] * 20 + [(3, "d")]
     df = spark.createDataFrame(rows, "k long, s string").repartition(5)
     dense = sorted((r.n, r.k) for r in number_rows(df, ["k"], "n").collect())
@@ -47,3 +44,21 @@ def test_copies_and_hot_ties_are_numbered_exactly(spark, monkeypatch):
     assert [k for _, k in dense] == sorted(k for k, _ in rows)
     ranks = sorted((r.k, r.r) for r in number_rows(df, ["k"], "r", method="rank").collect())
     assert ranks == sorted([(1, 1)] * 40 + [(2, 41)] * 23 + [(3, 64)])
+
+
+def test_a_hot_group_of_copies_spreads_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # tiny data would otherwise be merged into one partition
+    try:
+        hot = spark.range(0, 3000).select(F.lit(7).cast("long").alias("k"))
+        rest = spark.range(0, 6000).select((F.col("id") % 50).alias("k"))
+        df = hot.unionByName(rest).repartition(6)
+        numbered = number_rows(df, ["k"], "n")
+        per_partition = numbered.where("k = 7").groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert numbered.select("n").distinct().count() == 9000
+        assert max(r["count"] for r in per_partition) < 3120 / 2
+    finally:
+        spark.conf.set(key, before)
