@@ -49,6 +49,25 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def table_path(warehouse_root: str, name: str) -> str:
+    return f"{warehouse_root.rstrip('/')}/{name}"
+
+
+def create_table(spark: SparkSession, warehouse_root: str, name: str) -> bool:
+    """Create one empty table with its declared columns; False if it exists."""
+    path = table_path(warehouse_root, name)
+    p, fs = _hadoop_path(spark, path)
+    if fs.exists(p):
+        return False
+    spark.createDataFrame([], TABLES[name].schema).write.parquet(path)
+    return True
+
+
+def read_table(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
+    """Read a stored warehouse table with its declared schema."""
+    return spark.read.schema(TABLES[name].schema).parquet(table_path(warehouse_root, name))
+
+
 def create_warehouse_schema(spark: SparkSession, warehouse_root: str | None = None) -> DataFrame:
     """Create the fourteen empty tables with their declared columns and types.
 
@@ -59,10 +78,7 @@ def create_warehouse_schema(spark: SparkSession, warehouse_root: str | None = No
     layout = []
     for name in TABLE_ORDER:
         spec = TABLES[name]
-        path = f"{warehouse_root.rstrip('/')}/{name}"
-        p, fs = _hadoop_path(spark, path)
-        if not fs.exists(p):
-            spark.createDataFrame([], spec.schema).write.parquet(path)
+        create_table(spark, warehouse_root, name)
         for position, column in enumerate(spec.columns, start=1):
             layout.append((name, position, column.name, column.dtype.simpleString(), column.width,
                            column.name in spec.key))
@@ -87,7 +103,9 @@ def stage_tables(src: Sources, staging_root: str) -> dict[str, DataFrame]:
     """Write every table once under ``staging_root`` and read it back.
 
     Dimensions are staged first; facts are built from the staged dimension
-    rows, so each dimension is computed a single time.
+    rows, so each dimension is computed a single time.  Rows are sorted by the
+    table's key within each partition (no shuffle), which keeps Parquet
+    min/max statistics tight for later lookups by key.
     """
     spark = src.spark
     staged: dict[str, DataFrame] = {}
@@ -95,7 +113,7 @@ def stage_tables(src: Sources, staging_root: str) -> dict[str, DataFrame]:
     def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
         def task() -> None:
             path = f"{staging_root}/{name}"
-            build().write.mode("overwrite").parquet(path)
+            build().sortWithinPartitions(*TABLES[name].key).write.mode("overwrite").parquet(path)
             staged[name] = spark.read.schema(TABLES[name].schema).parquet(path)
         return task
 
