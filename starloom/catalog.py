@@ -41,12 +41,12 @@ def jobs() -> dict[str, Job]:
         quality: ["ingest_sources", "source_key_check", "source_orphan_check"],
         hr: ["headcount_demographics", "age_band_headcount", "headcount_by_hire_year",
              "leave_balance_by_department", "employee_tenure_stats", "department_transfers",
-             "headcount_month_end", "employee_department_scd2"],
+             "headcount_month_end", "employee_department_scd2", "employee_turnover_by_year"],
         org: ["org_hierarchy_paths", "team_headcount_rollup", "team_sales_rollup"],
         identity: ["duplicate_person_candidates", "person_identity_clusters"],
         sales: ["sales_by_territory_month", "running_sales_by_salesperson", "sales_yoy_growth",
                 "salesperson_leaderboard", "salesperson_commission", "late_shipments",
-                "order_total_reconciliation", "quota_attainment"],
+                "order_total_reconciliation", "quota_attainment", "salesperson_annual_review"],
         customers: ["customer_rfm", "customer_cohort_retention", "customer_order_gaps",
                     "customer_contact_completeness"],
         products: ["top_products_per_category", "product_margin_by_subcategory", "discount_impact",

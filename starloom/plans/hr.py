@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions import safe_ratio
 from starloom.operators.numbering import number_rows
 from starloom.sources import Sources
 
@@ -166,6 +167,49 @@ def build_employee_department_scd2(src: Sources) -> DataFrame:
         F.col("end_date").isNull().alias("is_current"))
 
 
+TURNOVER_YEARS = (2010, 2014)
+
+
+def build_employee_turnover_by_year(src: Sources, years: tuple[int, int] = TURNOVER_YEARS) -> DataFrame:
+    """Per department and year: employees assigned on 1 January, employees
+    whose assignment there starts or ends during the year, and the leaver rate.
+
+    Each assignment expands only to the years it touches (bounded by the
+    range), and every department gets every year, zeros included.
+    """
+    first, last = years
+    history = (src.dept_history
+               .where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+               .select("business_entity_id", "department_id", "start_date", "end_date"))
+    # Years whose 1 January the assignment covers.
+    first_covered = F.year("start_date") + F.when(
+        (F.month("start_date") == 1) & (F.dayofmonth("start_date") == 1), 0).otherwise(1)
+    last_covered = F.coalesce(F.year("end_date"), F.lit(last))
+    covered = (history
+               .select("business_entity_id", "department_id",
+                       F.greatest(first_covered, F.lit(first)).alias("a"),
+                       F.least(last_covered, F.lit(last)).alias("b"))
+               .where(F.col("a") <= F.col("b"))
+               .select("business_entity_id", "department_id", F.explode(F.sequence("a", "b")).alias("year"))
+               .groupBy("department_id", "year").agg(F.countDistinct("business_entity_id").alias("headcount_start")))
+
+    def moves(date_col: str, alias: str) -> DataFrame:
+        return (history.where(F.year(date_col).between(first, last))
+                .groupBy("department_id", F.year(date_col).alias("year"))
+                .agg(F.countDistinct("business_entity_id").alias(alias)))
+
+    grid = src.department.select("department_id", F.col("name").alias("department_name"),
+                                 F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year"))
+    rows = (grid.join(covered, ["department_id", "year"], "left")
+            .join(moves("start_date", "joiners"), ["department_id", "year"], "left")
+            .join(moves("end_date", "leavers"), ["department_id", "year"], "left"))
+    zero = F.lit(0).cast("long")
+    out = rows.select("department_id", "department_name", F.col("year").cast("int").alias("year"),
+                      F.coalesce("headcount_start", zero).alias("headcount_start"),
+                      F.coalesce("joiners", zero).alias("joiners"), F.coalesce("leavers", zero).alias("leavers"))
+    return out.withColumn("leaver_rate", safe_ratio(F.col("leavers"), F.col("headcount_start")))
+
+
 def write_employee_assignment(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write the assignment dimension to ``target`` (replacing it) and return it."""
     build_employee_department_scd2(Sources.read(spark, root)).write.mode("overwrite").parquet(target)
@@ -202,3 +246,7 @@ def headcount_month_end(spark: SparkSession, root: str) -> DataFrame:
 
 def employee_department_scd2(spark: SparkSession, root: str) -> DataFrame:
     return build_employee_department_scd2(Sources.read(spark, root))
+
+
+def employee_turnover_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return build_employee_turnover_by_year(Sources.read(spark, root))

@@ -126,6 +126,32 @@ def build_quota_attainment(src: Sources) -> DataFrame:
                             safe_ratio(F.col("sales"), F.col("sales_quota")).alias("attainment"))
 
 
+def build_salesperson_annual_review(src: Sources) -> DataFrame:
+    """A yearly performance review of every salesperson: quota set for the
+    year, sales booked in it, attainment, commission earned and rank.
+
+    Quotas and sales are reduced to one row per salesperson and year before
+    they meet, so a salesperson with a large share of orders stays one row.
+    """
+    quotas = (latest_quotas(src.sales_quota_history)
+              .groupBy(F.col("business_entity_id").alias("sales_person_id"), F.year("quota_date").alias("year"))
+              .agg(F.sum("sales_quota").cast(SUM4).alias("yearly_quota")))
+    booked = (_salesperson_orders(src, ["order_date", "sub_total"])
+              .groupBy("sales_person_id", F.year(utc_date("order_date")).alias("year"))
+              .agg(F.sum("sub_total").cast(SUM4).alias("sales"), F.count(F.lit(1)).alias("orders")))
+    people = src.sales_person.select(F.col("business_entity_id").alias("sales_person_id"), "commission_pct")
+    rows = quotas.join(booked, ["sales_person_id", "year"], "full").join(people, "sales_person_id")
+    sales = F.coalesce(F.col("sales"), F.lit(0).cast(SUM4))
+    commission = F.round(sales.cast(DecimalType(27, 4)) * F.col("commission_pct"), 2).cast(DecimalType(38, 2))
+    year_board = Window.partitionBy("year").orderBy(sales.desc())
+    return rows.select(
+        "sales_person_id", F.col("year").cast("int").alias("year"), "yearly_quota",
+        sales.alias("sales"), F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
+        safe_ratio(sales, F.col("yearly_quota")).alias("attainment"),
+        commission.alias("commission"),
+        F.rank().over(year_board).cast("int").alias("sales_rank"))
+
+
 def sales_by_territory_month(spark: SparkSession, root: str) -> DataFrame:
     return build_sales_by_territory_month(Sources.read(spark, root))
 
@@ -156,3 +182,7 @@ def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def quota_attainment(spark: SparkSession, root: str) -> DataFrame:
     return build_quota_attainment(Sources.read(spark, root))
+
+
+def salesperson_annual_review(spark: SparkSession, root: str) -> DataFrame:
+    return build_salesperson_annual_review(Sources.read(spark, root))
