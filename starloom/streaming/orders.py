@@ -14,11 +14,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+)
 
 from starloom.functions import utc_date
 from starloom.operators.revisions import latest_rows
-from starloom.plans.incremental import BatchLog, order_header_log
+from starloom.plans.incremental import BatchLog, RevisionLog, order_header_log
 from starloom.sources import SOURCE_SCHEMAS
 
 STREAM_HEADER_COLUMNS = ["sales_order_id", "revision_number", "order_date", "status", "online_order_flag",
@@ -78,37 +86,52 @@ def order_lines_view(spark: SparkSession, table_path: str) -> DataFrame:
 
 def _contribution(orders: DataFrame, sign: int) -> DataFrame:
     return orders.select(
-        utc_date("order_date").alias("order_day"),
+        "order_day",
         F.lit(sign).cast("long").alias("orders"),
         F.when(F.col("online_order_flag"), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("online_orders"),
         (F.col("total_due") * F.lit(sign)).cast(DecimalType(29, 4)).alias("total_due"))
 
 
+# The slim revision log the daily totals keep: what each counted order
+# version contributed, and nothing else.
+COUNTED = StructType([
+    StructField("sales_order_id", LongType()),
+    StructField("revision_number", IntegerType()),
+    StructField("order_day", DateType()),
+    StructField("online_order_flag", BooleanType()),
+    StructField("total_due", DecimalType(19, 4)),
+])
+
+
 def daily_sales_batch(spark: SparkSession, orders_path: str, deltas_path: str, batch: DataFrame, batch_id: int) -> None:
     """Turn one batch of header rows into per-day changes.
 
-    Orders whose revision beats the stored one add their new contribution and
-    withdraw the old one; repeats and lower revisions change nothing.  State is
-    read as of the batches before this one, so a replay computes the same
-    changes and overwrites its own output.
+    Orders whose revision beats the counted one add their new contribution and
+    withdraw the old one; repeats and lower revisions change nothing.  The
+    counted versions are a slim columnar log (five columns), read as of the
+    batches before this one and only for the orders in this batch, so a replay
+    computes the same changes and overwrites its own output.
     """
-    log = order_header_log(spark, orders_path)
-    newest = latest_rows(batch, ["sales_order_id"], ["revision_number"])
-    before = log.current(before=batch_id).join(newest.select("sales_order_id"), "sales_order_id", "left_semi")
-    old = before.select("sales_order_id", F.col("revision_number").alias("_old_rev"),
-                        F.col("order_date").alias("_old_date"), F.col("online_order_flag").alias("_old_online"),
-                        F.col("total_due").alias("_old_total"))
+    log = RevisionLog(spark, orders_path, COUNTED, ["sales_order_id"], "revision_number")
+    newest = latest_rows(batch.select("sales_order_id", "revision_number", utc_date("order_date").alias("order_day"),
+                                      "online_order_flag", "total_due"),
+                         ["sales_order_id"], ["revision_number"])
+    ids = newest.select("sales_order_id")
+    earlier = log.read(before=batch_id).join(ids, "sales_order_id", "left_semi")
+    old = latest_rows(earlier, ["sales_order_id"], ["revision_number", "batch_id"]).select(
+        "sales_order_id", F.col("revision_number").alias("_old_rev"), F.col("order_day").alias("_old_day"),
+        F.col("online_order_flag").alias("_old_online"), F.col("total_due").alias("_old_total"))
     changed = (newest.join(old, "sales_order_id", "left")
                .where(F.col("_old_rev").isNull() | (F.col("revision_number") > F.col("_old_rev")))
                .checkpoint(eager=True))
     withdrawn = changed.where(F.col("_old_rev").isNotNull()).select(
-        F.col("_old_date").alias("order_date"), F.col("_old_online").alias("online_order_flag"),
+        F.col("_old_day").alias("order_day"), F.col("_old_online").alias("online_order_flag"),
         F.col("_old_total").alias("total_due"))
     deltas = _contribution(changed, 1).unionByName(_contribution(withdrawn, -1))
     per_day = deltas.groupBy("order_day").agg(F.sum("orders").alias("orders"), F.sum("online_orders").alias("online_orders"),
                                               F.sum("total_due").cast(DecimalType(29, 4)).alias("total_due"))
     BatchLog(spark, deltas_path, DAILY_DELTA).write(per_day, batch_id)
-    log.write(changed.drop("_old_rev", "_old_date", "_old_online", "_old_total"), batch_id)
+    log.write(changed.drop("_old_rev", "_old_day", "_old_online", "_old_total"), batch_id)
 
 
 def run_daily_sales_stream(spark: SparkSession, landing: str, checkpoint: str, state_root: str,
