@@ -28,6 +28,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
+    """Every job by name."""
     modules = {
         dimensions: ["dim_employee", "dim_training", "dim_manager", "dim_department", "dim_job_role", "dim_sales",
                      "dim_date", "dim_product_sales", "dim_customer"],

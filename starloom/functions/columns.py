@@ -15,6 +15,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -39,6 +40,7 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def month_start(d: Column | str) -> Column:
+    """First day of the month of a date."""
     return F.trunc(col(d), "MM")
 
 

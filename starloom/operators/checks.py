@@ -72,4 +72,5 @@ def width_violations(df: DataFrame, column: str, width: int) -> DataFrame:
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of frames with the same columns, by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)

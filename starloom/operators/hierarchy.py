@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def segments(path: Column) -> Column:
+    """The non-empty segments of a slash path."""
     return F.filter(F.split(path, "/"), lambda s: s != F.lit(""))
 
 

@@ -42,6 +42,7 @@ def frequent_sets(baskets: DataFrame, support: Fraction) -> tuple[DataFrame, int
 
 
 def build_frequent_itemsets(src: Sources, support: Fraction = ITEMSET_SUPPORT) -> DataFrame:
+    """Product sets in at least ``support`` of order baskets, with their counts."""
     sets, _ = frequent_sets(order_baskets(src.order_detail), support)
     return sets
 
@@ -71,8 +72,10 @@ def build_market_basket_pairs(src: Sources, support: Fraction = PAIR_SUPPORT) ->
 
 
 def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Product sets of any size in at least 2% of order baskets."""
     return build_frequent_itemsets(Sources.read(spark, root))
 
 
 def market_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together with support, confidence and lift."""
     return build_market_basket_pairs(Sources.read(spark, root))

@@ -203,36 +203,45 @@ BUILDERS = {
 # Jobs over source files: (spark, source folder) -> DataFrame.
 
 def dim_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Employee dimension: one row per employee and department assignment, buyers left out."""
     return build_dim_employee(Sources.read(spark, root))
 
 
 def dim_training(spark: SparkSession, root: str) -> DataFrame:
+    """Training dimension: one invented training per assignment, numbered by employee."""
     return build_dim_training(Sources.read(spark, root))
 
 
 def dim_manager(spark: SparkSession, root: str) -> DataFrame:
+    """Manager dimension: assignments of employees whose title contains 'manager'."""
     return build_dim_manager(Sources.read(spark, root))
 
 
 def dim_department(spark: SparkSession, root: str) -> DataFrame:
+    """Department dimension with its count of assignment rows, past and present."""
     return build_dim_department(Sources.read(spark, root))
 
 
 def dim_job_role(spark: SparkSession, root: str) -> DataFrame:
+    """Job-role dimension: one numbered row per title and department with its roster count."""
     return build_dim_job_role(Sources.read(spark, root))
 
 
 def dim_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Salesperson dimension: one row per salesperson and quota with the all-time order total."""
     return build_dim_sales(Sources.read(spark, root))
 
 
 def dim_date(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """Calendar dimension, one row per day of 2010-2014."""
     return build_dim_date(spark)
 
 
 def dim_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Product sales: one row per product and current order with prices and quantity."""
     return build_dim_product_sales(Sources.read(spark, root))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: one row per customer, order, address, e-mail and phone."""
     return build_dim_customer(Sources.read(spark, root))

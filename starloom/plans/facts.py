@@ -110,20 +110,25 @@ BUILDERS = {
 
 
 def fact_man_power(spark: SparkSession, root: str) -> DataFrame:
+    """Manpower fact: company-wide title counts per department, manager and job role."""
     return build_fact_man_power(Dimensions(Sources.read(spark, root)))
 
 
 def fact_employee_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Employee performance fact: calendar quotas per department row of each salesperson."""
     return build_fact_employee_performance(Dimensions(Sources.read(spark, root)))
 
 
 def fact_manager_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Manager sales fact: each manager assignment with the manager's own quotas."""
     return build_fact_manager_sales(Dimensions(Sources.read(spark, root)))
 
 
 def fact_employee_training(spark: SparkSession, root: str) -> DataFrame:
+    """Training fact: employee, matched training and every manager of the department."""
     return build_fact_employee_training(Dimensions(Sources.read(spark, root)))
 
 
 def fact_internet_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Internet sales fact: online order products joined to the customer's rows."""
     return build_fact_internet_sales(Dimensions(Sources.read(spark, root)))

@@ -54,6 +54,7 @@ def age_years(birth, as_of: dt.date = AS_OF):
 
 
 def age_band(age):
+    """Age band label of an age in whole years."""
     expr = None
     for label, low in reversed(AGE_BANDS):
         cond = age >= low
@@ -62,6 +63,7 @@ def age_band(age):
 
 
 def build_age_band_headcount(src: Sources, as_of: dt.date = AS_OF) -> DataFrame:
+    """Distinct current employees per department, gender and age band."""
     rows = current_assignments(src, ["gender", "birth_date"])
     banded = rows.select("department_name", "business_entity_id", _clean_code("gender").alias("gender"),
                          age_band(age_years(F.col("birth_date"), as_of)).alias("age_band"))
@@ -70,6 +72,7 @@ def build_age_band_headcount(src: Sources, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def build_headcount_by_hire_year(src: Sources) -> DataFrame:
+    """Current employees per department and hire year, with a running total."""
     rows = current_assignments(src, ["hire_date"])
     per_year = (rows.groupBy("department_name", F.year("hire_date").alias("hire_year"))
                 .agg(F.countDistinct("business_entity_id").alias("employees")))
@@ -79,6 +82,7 @@ def build_headcount_by_hire_year(src: Sources) -> DataFrame:
 
 
 def build_leave_balance_by_department(src: Sources) -> DataFrame:
+    """Mean leave balances and salaried share of current staff per department."""
     rows = (current_assignments(src, ["vacation_hours", "sick_leave_hours", "salaried_flag"])
             .dropDuplicates(["department_name", "business_entity_id"]))
     return rows.groupBy("department_name").agg(
@@ -217,36 +221,45 @@ def write_employee_assignment(spark: SparkSession, root: str, target: str) -> Da
 
 
 def headcount_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Current headcount by department, gender and marital status with subtotals."""
     return build_headcount_demographics(Sources.read(spark, root))
 
 
 def age_band_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Current headcount by department, gender and age band at the end of 2014."""
     return build_age_band_headcount(Sources.read(spark, root))
 
 
 def headcount_by_hire_year(spark: SparkSession, root: str) -> DataFrame:
+    """Current employees per department by hire-year cohort with a running total."""
     return build_headcount_by_hire_year(Sources.read(spark, root))
 
 
 def leave_balance_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Average vacation and sick leave and salaried share of current staff."""
     return build_leave_balance_by_department(Sources.read(spark, root))
 
 
 def employee_tenure_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Tenure distribution of current staff per department at the end of 2014."""
     return build_employee_tenure_stats(Sources.read(spark, root))
 
 
 def department_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between departments per year from assignment history."""
     return build_department_transfers(Sources.read(spark, root))
 
 
 def headcount_month_end(spark: SparkSession, root: str) -> DataFrame:
+    """Employees assigned to each department on every month end of 2010-2014."""
     return build_headcount_month_end(Sources.read(spark, root))
 
 
 def employee_department_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned assignment dimension with validity dates and a dense key."""
     return build_employee_department_scd2(Sources.read(spark, root))
 
 
 def employee_turnover_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount on 1 January, joiners, leavers and leaver rate per department and year."""
     return build_employee_turnover_by_year(Sources.read(spark, root))

@@ -20,6 +20,7 @@ def normalised_name(first: Column, last: Column) -> Column:
 
 
 def normalised_email(e: Column) -> Column:
+    """An e-mail address without surrounding white space, lower-cased."""
     return F.lower(F.regexp_replace(e, _EDGE_SPACE, ""))
 
 
@@ -65,8 +66,10 @@ def build_person_identity_clusters(src: Sources) -> DataFrame:
 
 
 def duplicate_person_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of person records with equal names sharing an e-mail."""
     return build_duplicate_person_candidates(Sources.read(spark, root))
 
 
 def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Person records grouped transitively through shared e-mails or phones."""
     return build_person_identity_clusters(Sources.read(spark, root))

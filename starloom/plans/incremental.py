@@ -68,6 +68,7 @@ class RevisionLog(BatchLog):
 
 
 def order_header_log(spark: SparkSession, path: str) -> RevisionLog:
+    """The current-orders revision log stored under ``path``."""
     return RevisionLog(spark, path, SOURCE_SCHEMAS["order_header"], ["sales_order_id"], "revision_number")
 
 

@@ -50,6 +50,7 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def table_path(warehouse_root: str, name: str) -> str:
+    """Folder of one warehouse table under the warehouse root."""
     return f"{warehouse_root.rstrip('/')}/{name}"
 
 
@@ -217,14 +218,17 @@ def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def warehouse_primary_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Null key parts and repeated keys of all fourteen warehouse tables."""
     return primary_key_report(_staged(spark, root))
 
 
 def warehouse_foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan rows of every declared fact-to-dimension reference."""
     return foreign_key_report(_staged(spark, root))
 
 
 def warehouse_string_width_check(spark: SparkSession, root: str) -> DataFrame:
+    """Text values longer than their declared width, per warehouse column."""
     return string_width_report(_staged(spark, root))
 
 

@@ -57,12 +57,15 @@ def build_team_sales_rollup(src: Sources) -> DataFrame:
 
 
 def org_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Level and direct manager of every placed employee."""
     return build_org_hierarchy_paths(Sources.read(spark, root))
 
 
 def team_headcount_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Direct and total reports of every employee heading part of the org chart."""
     return build_team_headcount_rollup(Sources.read(spark, root))
 
 
 def team_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sales credited to each manager's whole team."""
     return build_team_sales_rollup(Sources.read(spark, root))

@@ -20,6 +20,7 @@ def known_order_lines(src: Sources, columns: list[str]) -> DataFrame:
 
 
 def categorised_products(src: Sources, require_category: bool = True) -> DataFrame:
+    """Products joined to their subcategory and category names."""
     subcategories = src.product_subcategory.select(
         "product_subcategory_id", F.col("name").alias("product_subcategory"),
         F.col("category_name").alias("product_category"))
@@ -56,6 +57,7 @@ def build_product_margin_by_subcategory(src: Sources) -> DataFrame:
 
 
 def build_discount_impact(src: Sources) -> DataFrame:
+    """Lines, units, gross, net and discount per special offer."""
     lines = known_order_lines(src, ["special_offer_id", "order_qty", "unit_price", "unit_price_discount"])
     grouped = lines.groupBy("special_offer_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("order_qty").cast("long").alias("units"),
@@ -81,16 +83,20 @@ def build_sales_pivot_category_year(src: Sources, years: list[int] = PIVOT_YEARS
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The five best-selling products by revenue in each category."""
     return build_top_products_per_category(Sources.read(spark, root))
 
 
 def product_margin_by_subcategory(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost and margin per product subcategory."""
     return build_product_margin_by_subcategory(Sources.read(spark, root))
 
 
 def discount_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Volume and revenue given away per special offer."""
     return build_discount_impact(Sources.read(spark, root))
 
 
 def sales_pivot_category_year(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue by product category and order year."""
     return build_sales_pivot_category_year(Sources.read(spark, root))

@@ -33,6 +33,7 @@ def key_summary(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def source_key_report(src: Sources) -> DataFrame:
+    """Rows, null keys, repeated keys and exact repeats of every source table."""
     return union_all([
         key_summary(src.table(name), list(SOURCE_KEYS[name])).select(F.lit(name).alias("table_name"), "*")
         for name in SOURCE_TABLES
@@ -40,6 +41,7 @@ def source_key_report(src: Sources) -> DataFrame:
 
 
 def source_orphan_report(src: Sources) -> DataFrame:
+    """Orphan rows and values of every reference between source tables."""
     parts = []
     for child, column, parent, parent_column in SOURCE_REFERENCES:
         summary = orphan_summary(src.table(child), [column], src.table(parent), [parent_column])

@@ -35,26 +35,32 @@ MAN_POWER_CAPTIONS = [
 
 
 def report_employee_performance_of(fact: DataFrame) -> DataFrame:
+    """Existing attribute combinations of an employee performance fact."""
     return non_empty_tuples(fact, EMPLOYEE_PERFORMANCE_ATTRIBUTES)
 
 
 def report_employee_training_of(fact: DataFrame) -> DataFrame:
+    """Existing attribute combinations of a training fact; per-manager copies collapse."""
     return attribute_tuples(fact, EMPLOYEE_TRAINING_ATTRIBUTES)
 
 
 def report_internet_sales_of(fact: DataFrame) -> DataFrame:
+    """Existing attribute combinations of an internet sales fact."""
     return attribute_tuples(fact, INTERNET_SALES_ATTRIBUTES)
 
 
 def report_man_power_of(fact: DataFrame) -> DataFrame:
+    """Existing attribute combinations of a manpower fact."""
     return attribute_tuples(fact, MAN_POWER_ATTRIBUTES)
 
 
 def report_manager_sales_of(fact: DataFrame) -> DataFrame:
+    """Existing attribute combinations of a manager sales fact, without quota date."""
     return attribute_tuples(fact, MANAGER_SALES_ATTRIBUTES)
 
 
 def report_man_power_properties_of(report: DataFrame) -> DataFrame:
+    """Caption and unique member name of each attribute of each manpower report row."""
     return member_properties(report, "Fact Man Power", "fact_man_power_id", MAN_POWER_CAPTIONS)
 
 
@@ -63,22 +69,27 @@ def _dims(spark: SparkSession, root: str) -> Dimensions:
 
 
 def report_employee_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Browse report over the employee performance fact."""
     return report_employee_performance_of(facts.build_fact_employee_performance(_dims(spark, root)))
 
 
 def report_employee_training(spark: SparkSession, root: str) -> DataFrame:
+    """Browse report over the training fact."""
     return report_employee_training_of(facts.build_fact_employee_training(_dims(spark, root)))
 
 
 def report_internet_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Browse report over the internet sales fact: which products each customer bought online."""
     return report_internet_sales_of(facts.build_fact_internet_sales(_dims(spark, root)))
 
 
 def report_man_power(spark: SparkSession, root: str) -> DataFrame:
+    """Browse report over the manpower fact."""
     return report_man_power_of(facts.build_fact_man_power(_dims(spark, root)))
 
 
 def report_manager_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Browse report over the manager sales fact."""
     return report_manager_sales_of(facts.build_fact_manager_sales(_dims(spark, root)))
 
 
@@ -88,4 +99,5 @@ def product_category_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_man_power_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Manpower browse report with member captions and unique names."""
     return report_man_power_properties_of(report_man_power(spark, root))

@@ -22,6 +22,7 @@ def _orders(src: Sources, columns: list[str]) -> DataFrame:
 
 
 def build_sales_by_territory_month(src: Sources) -> DataFrame:
+    """Orders, sub-total and total due per territory, month and channel."""
     orders = _orders(src, ["territory_id", "order_date", "online_order_flag", "sub_total", "total_due"])
     return (orders.groupBy("territory_id", month_start(utc_date("order_date")).alias("order_month"),
                            "online_order_flag")
@@ -35,6 +36,7 @@ def _salesperson_orders(src: Sources, columns: list[str]) -> DataFrame:
 
 
 def build_running_sales_by_salesperson(src: Sources) -> DataFrame:
+    """Monthly sales per salesperson with a running total."""
     monthly = (_salesperson_orders(src, ["order_date", "sub_total"])
                .groupBy("sales_person_id", month_start(utc_date("order_date")).alias("order_month"))
                .agg(F.sum("sub_total").cast(SUM4).alias("month_sales")))
@@ -43,6 +45,7 @@ def build_running_sales_by_salesperson(src: Sources) -> DataFrame:
 
 
 def build_sales_yoy_growth(src: Sources) -> DataFrame:
+    """Yearly sales per territory with the prior year and growth."""
     yearly = (_orders(src, ["territory_id", "order_date", "sub_total"])
               .groupBy("territory_id", F.year(utc_date("order_date")).alias("order_year"))
               .agg(F.sum("sub_total").cast(SUM4).alias("sales")))
@@ -54,6 +57,7 @@ def build_sales_yoy_growth(src: Sources) -> DataFrame:
 
 
 def build_salesperson_leaderboard(src: Sources) -> DataFrame:
+    """Salespeople ranked by sales within territory and year."""
     totals = (_salesperson_orders(src, ["territory_id", "order_date", "sub_total"])
               .groupBy("territory_id", F.year(utc_date("order_date")).alias("order_year"), "sales_person_id")
               .agg(F.sum("sub_total").cast(SUM4).alias("sales")))
@@ -78,6 +82,7 @@ def build_salesperson_commission(src: Sources) -> DataFrame:
 
 
 def build_late_shipments(src: Sources) -> DataFrame:
+    """Shipped orders, late ones and their share per ship method and month."""
     shipped = _orders(src, ["ship_method_id", "order_date", "ship_date", "due_date"]).where(F.col("ship_date").isNotNull())
     grouped = (shipped.groupBy("ship_method_id", month_start(utc_date("order_date")).alias("order_month"))
                .agg(F.count(F.lit(1)).alias("shipped_orders"),
@@ -153,36 +158,45 @@ def build_salesperson_annual_review(src: Sources) -> DataFrame:
 
 
 def sales_by_territory_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly order counts and revenue per territory, online versus reseller."""
     return build_sales_by_territory_month(Sources.read(spark, root))
 
 
 def running_sales_by_salesperson(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per salesperson with a running total."""
     return build_running_sales_by_salesperson(Sources.read(spark, root))
 
 
 def sales_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales per territory with year-over-year growth."""
     return build_sales_yoy_growth(Sources.read(spark, root))
 
 
 def salesperson_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Salespeople ranked within territory and year."""
     return build_salesperson_leaderboard(Sources.read(spark, root))
 
 
 def salesperson_commission(spark: SparkSession, root: str) -> DataFrame:
+    """Commission earned per salesperson and year."""
     return build_salesperson_commission(Sources.read(spark, root))
 
 
 def late_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Share of shipped orders that left after their due date."""
     return build_late_shipments(Sources.read(spark, root))
 
 
 def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose sub-total disagrees with the sum of their lines."""
     return build_order_total_reconciliation(Sources.read(spark, root))
 
 
 def quota_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Sales against quota per salesperson and quota period."""
     return build_quota_attainment(Sources.read(spark, root))
 
 
 def salesperson_annual_review(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly quota, sales, attainment, commission and rank per salesperson."""
     return build_salesperson_annual_review(Sources.read(spark, root))

@@ -26,6 +26,7 @@ def _uses(text: str) -> list[str]:
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 

@@ -24,6 +24,7 @@ class SchemaDriftError(ValueError):
 
 
 def source_path(root: str, name: str) -> str:
+    """Path of one source table under the source root."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -64,6 +64,7 @@ def run_current_orders_stream(spark: SparkSession, landing: str, checkpoint: str
 
 
 def current_orders_view(spark: SparkSession, table_path: str) -> DataFrame:
+    """The streamed current-orders table, resolved to one row per order."""
     return order_header_log(spark, table_path).current().select(*STREAM_HEADER_COLUMNS)
 
 
@@ -81,6 +82,7 @@ def run_order_lines_stream(spark: SparkSession, landing: str, checkpoint: str, t
 
 
 def order_lines_view(spark: SparkSession, table_path: str) -> DataFrame:
+    """The streamed order lines, each once."""
     return BatchLog(spark, table_path, SOURCE_SCHEMAS["order_detail"]).read().drop("batch_id")
 
 
@@ -136,6 +138,7 @@ def daily_sales_batch(spark: SparkSession, orders_path: str, deltas_path: str, b
 
 def run_daily_sales_stream(spark: SparkSession, landing: str, checkpoint: str, state_root: str,
                            files_per_batch: int | None = 1, available_now: bool = True) -> None:
+    """Keep daily order counts and totals current as header rows stream in."""
     orders_path, deltas_path = f"{state_root}/orders", f"{state_root}/daily_deltas"
     _run(_read_stream(spark, landing, "order_header", files_per_batch),
          lambda df, batch_id: daily_sales_batch(spark, orders_path, deltas_path, df, batch_id),
@@ -143,6 +146,7 @@ def run_daily_sales_stream(spark: SparkSession, landing: str, checkpoint: str, s
 
 
 def daily_sales_view(spark: SparkSession, state_root: str) -> DataFrame:
+    """Daily order counts and totals from the streamed per-batch changes."""
     deltas = BatchLog(spark, f"{state_root}/daily_deltas", DAILY_DELTA).read()
     return (deltas.groupBy("order_day")
             .agg(F.sum("orders").cast("long").alias("orders"), F.sum("online_orders").cast("long").alias("online_orders"),

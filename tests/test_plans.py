@@ -5,9 +5,8 @@ import pytest
 from starloom.catalog import jobs
 from support import data_dir
 
-PLANNED = ["dim_customer", "dim_product_sales", "fact_internet_sales", "report_internet_sales", "dim_sales",
-           "team_sales_rollup", "quota_attainment", "order_total_reconciliation", "headcount_month_end",
-           "customer_order_gaps", "duplicate_person_candidates", "sales_pivot_category_year"]
+# Jobs whose result is a plan over the sources (not a summary already computed).
+PLANNED = sorted(set(jobs()) - {"build_warehouse", "create_warehouse_schema", "ingest_sources"})
 
 
 def _plan(df):
@@ -15,7 +14,7 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("name", PLANNED)
-def test_no_python_and_no_cartesian(spark, name):
+def test_no_python_evaluation_and_no_cartesian_product(spark, name):
     plan = _plan(jobs()[name](spark, data_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name} plans {node}"
