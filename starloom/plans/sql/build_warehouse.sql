@@ -1,0 +1,29 @@
+-- uses: warehouse_primary_key_check, warehouse_foreign_key_check, warehouse_string_width_check, dim_employee, dim_training, dim_manager, dim_department, dim_job_role, dim_sales, dim_date, dim_product_sales, dim_customer, fact_man_power, fact_employee_performance, fact_manager_sales, fact_employee_training, fact_internet_sales
+-- Per warehouse table: rows built, and whether it passes every key, reference and width check.
+WITH t AS (
+  SELECT 'dim_employee' AS table_name, (SELECT count(*) FROM dim_employee) AS row_count
+  UNION ALL SELECT 'dim_training' AS table_name, (SELECT count(*) FROM dim_training) AS row_count
+  UNION ALL SELECT 'dim_manager' AS table_name, (SELECT count(*) FROM dim_manager) AS row_count
+  UNION ALL SELECT 'dim_department' AS table_name, (SELECT count(*) FROM dim_department) AS row_count
+  UNION ALL SELECT 'dim_job_role' AS table_name, (SELECT count(*) FROM dim_job_role) AS row_count
+  UNION ALL SELECT 'dim_sales' AS table_name, (SELECT count(*) FROM dim_sales) AS row_count
+  UNION ALL SELECT 'dim_date' AS table_name, (SELECT count(*) FROM dim_date) AS row_count
+  UNION ALL SELECT 'dim_product_sales' AS table_name, (SELECT count(*) FROM dim_product_sales) AS row_count
+  UNION ALL SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dim_customer) AS row_count
+  UNION ALL SELECT 'fact_man_power' AS table_name, (SELECT count(*) FROM fact_man_power) AS row_count
+  UNION ALL SELECT 'fact_employee_performance' AS table_name, (SELECT count(*) FROM fact_employee_performance) AS row_count
+  UNION ALL SELECT 'fact_manager_sales' AS table_name, (SELECT count(*) FROM fact_manager_sales) AS row_count
+  UNION ALL SELECT 'fact_employee_training' AS table_name, (SELECT count(*) FROM fact_employee_training) AS row_count
+  UNION ALL SELECT 'fact_internet_sales' AS table_name, (SELECT count(*) FROM fact_internet_sales) AS row_count
+), f AS (
+  SELECT child_table AS table_name, sum(orphan_rows) AS orphans FROM warehouse_foreign_key_check GROUP BY 1
+), w AS (
+  SELECT table_name, sum(violating_rows) AS violations FROM warehouse_string_width_check GROUP BY 1
+)
+SELECT t.table_name, t.row_count,
+       NOT (coalesce(p.null_key_rows, 0) > 0 OR coalesce(p.repeated_keys, 0) > 0
+            OR coalesce(f.orphans, 0) > 0 OR coalesce(w.violations, 0) > 0) AS written
+FROM t
+LEFT JOIN warehouse_primary_key_check p ON p.table_name = t.table_name
+LEFT JOIN f ON f.table_name = t.table_name
+LEFT JOIN w ON w.table_name = t.table_name
