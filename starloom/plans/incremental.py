@@ -143,14 +143,25 @@ class InternetSalesIncremental:
         self.touched = BatchLog(spark, f"{self.root}/touched", self.TOUCHED)
 
     def apply(self, batch_id: int, headers: DataFrame, lines: DataFrame) -> None:
+        """Record one batch and rebuild the fact rows of the orders it touched.
+
+        The touched-orders log says in which earlier batches each order
+        appeared; joining the header and line logs on (order, batch) lets
+        dynamic partition pruning skip every batch folder that holds none of
+        this batch's orders.
+        """
         self.headers.merge(headers, batch_id)
         self.lines.write(lines, batch_id)
         touched = (headers.select("sales_order_id").unionByName(lines.select("sales_order_id"))
                    .where(F.col("sales_order_id").isNotNull()).distinct())
         self.touched.write(touched, batch_id)
-        touched = self.touched.read().where(F.col("batch_id") == batch_id).select("sales_order_id")
-        known_headers = self.headers.read(before=batch_id + 1).drop("batch_id").join(touched, "sales_order_id", "left_semi")
-        known_lines = self.lines.read(before=batch_id + 1).drop("batch_id").join(touched, "sales_order_id", "left_semi")
+        seen = self.touched.read(before=batch_id + 1)
+        now = seen.where(F.col("batch_id") == batch_id).select("sales_order_id")
+        history = seen.join(now, "sales_order_id", "left_semi").checkpoint(eager=True)
+        known_headers = (self.headers.read(before=batch_id + 1)
+                         .join(history, ["sales_order_id", "batch_id"], "left_semi").drop("batch_id"))
+        known_lines = (self.lines.read(before=batch_id + 1)
+                       .join(history, ["sales_order_id", "batch_id"], "left_semi").drop("batch_id"))
         frames = {name: self.reference.table(name) for name in
                   ("sales_customer", "person", "person_address", "product", "product_subcategory")}
         frames["order_header"] = known_headers
