@@ -1,7 +1,6 @@
 """Key, reference and width checks, and loads that refuse bad tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.operators.checks import orphan_summary, primary_key_summary, width_violations
 from starloom.plans import load
