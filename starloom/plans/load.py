@@ -69,12 +69,20 @@ def read_table(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame
     return spark.read.schema(TABLES[name].schema).parquet(table_path(warehouse_root, name))
 
 
-def create_warehouse_schema(spark: SparkSession, warehouse_root: str | None = None) -> DataFrame:
-    """Create the fourteen empty tables with their declared columns and types.
+def create_warehouse_schema(spark: SparkSession, source_root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Create the fourteen empty tables with their declared columns and types
+    under ``warehouse_root`` (a new folder under the shared folder if not
+    given), after checking that every source under ``source_root`` can be read
+    with its declared schema.
 
     Existing tables are left alone.  Returns the declared layout: one row per
     column with its type, character width and key membership.
     """
+    from starloom.sources.readers import source_path, validate_source
+    from starloom.sources.schemas import SOURCE_TABLES
+
+    for name in SOURCE_TABLES:
+        validate_source(spark, source_path(source_root, name), name)
     warehouse_root = warehouse_root or scratch_path(spark, "warehouse")
     layout = []
     for name in TABLE_ORDER:

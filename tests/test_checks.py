@@ -54,8 +54,10 @@ def test_append_checks_old_and_new_rows_together(spark):
 
 
 def test_create_schema_writes_empty_typed_tables(spark):
+    from support import data_dir
+
     root = scratch_path(spark, "warehouse")
-    layout = load.create_warehouse_schema(spark, root)
+    layout = load.create_warehouse_schema(spark, data_dir("sf0.001"), root)
     assert layout.select("table_name").distinct().count() == 14
     t = spark.read.parquet(f"{root}/fact_internet_sales")
     assert t.count() == 0

@@ -84,7 +84,7 @@ def test_build_warehouse_reports_every_table(spark):
 def test_failed_table_keeps_previous_content(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     target = scratch_path(spark, "warehouse")
-    load.create_warehouse_schema(spark, target)
+    load.create_warehouse_schema(spark, root, target)
     result = {r.table_name: r.written for r in load.build_warehouse(spark, root, target).collect()}
     for name, written in result.items():
         if not written:
