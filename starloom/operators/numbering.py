@@ -3,16 +3,19 @@
 ``row_number() OVER (ORDER BY ...)`` with no partition plans as
 ``Exchange SinglePartition``: every row passes through one task.  Here:
 
-1. Rows are range-partitioned and sorted by the ordering plus a unique row
-   tag (``monotonically_increasing_id``) as the last key.  The tag breaks ties,
-   so rows that tie on the ordering - even a large group of exact copies - are
-   spread over several range partitions instead of landing in one.
-2. The sorted rows are materialised with a reliable checkpoint (range bounds
-   are sampled and the tag depends on input order, so a second evaluation
-   could differ), and each partition's positions are offset by the row counts
-   of the partitions before it.  Only per-partition counts - one row per
-   partition - are combined centrally.
-3. Ranks give every row the number of the first row with its ordering value:
+1. Exact copies are counted (map-side combined) and re-expanded with a copy
+   index, large groups in chunks spread by hash, so every row gets a unique,
+   deterministic tag: (hash of the row, copy index).
+2. Rows are range-partitioned and sorted by the ordering plus that tag.  The
+   tag breaks ties, so rows that tie on the ordering - even a large group of
+   exact copies - spread over several range partitions instead of one, and a
+   task retried after an executor loss places every row exactly as before.
+3. The sorted rows are materialised with a reliable checkpoint (range bounds
+   are sampled, so a second evaluation could cut elsewhere), and each
+   partition's positions are offset by the row counts of the partitions
+   before it.  Only per-partition counts - one row per partition - are
+   combined centrally.
+4. Ranks give every row the number of the first row with its ordering value:
    one aggregation per distinct value, joined back (adaptive skew handling
    splits a hot value).
 """
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from starloom.session import shared_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+COPY_CHUNK = 100_000  # copies of one row expanded by one task at most
 
 _DIRECTIONS = {
     "asc": Column.asc, "desc": Column.desc,
@@ -65,8 +69,9 @@ def number_rows(df: DataFrame, order_by: Sequence[OrderItem], name: str,
     columns = df.columns
     sort = [_DIRECTIONS[d](F.col(c)) for c, d in items]
 
-    tagged_input = df.withColumn("_nr_tie", F.monotonically_increasing_id())
-    staged = tagged_input.orderBy(*sort, "_nr_tie").drop("_nr_tie").checkpoint(eager=True)
+    copies = with_copy_index(df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_nr_c")), columns)
+    spread = F.xxhash64(*[F.col(c) for c in columns])
+    staged = copies.orderBy(*sort, spread, "_nr_i").drop("_nr_i").checkpoint(eager=True)
 
     tagged = staged.withColumn("_nr_id", F.monotonically_increasing_id())
     tagged = tagged.select(
@@ -88,3 +93,24 @@ def number_rows(df: DataFrame, order_by: Sequence[OrderItem], name: str,
         condition = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
         numbered = numbered.join(firsts, condition).select(*columns, F.col("_nr_rank").alias(name))
     return numbered.withColumn(name, F.col(name).cast("long"))
+
+
+def with_copy_index(counted: DataFrame, columns: list[str]) -> DataFrame:
+    """Expand rows carrying a copy count ``_nr_c`` into that many rows with a
+    copy index ``_nr_i``.
+
+    Rows with up to ``COPY_CHUNK`` copies expand where they are.  Larger groups
+    are cut into chunks that are hash-partitioned before expanding, so no task
+    produces more than a chunk of a hot group.  Everything here is a
+    deterministic function of the input rows.
+    """
+    small = counted.where(F.col("_nr_c") <= COPY_CHUNK).select(
+        *columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nr_c") - 1)).alias("_nr_i"))
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_nr_c") - 1) / F.lit(COPY_CHUNK)).cast("long")))
+    big = (counted.where(F.col("_nr_c") > COPY_CHUNK)
+           .select(*columns, "_nr_c", chunk.alias("_nr_chunk"))
+           .repartition(*columns, "_nr_chunk")
+           .select(*columns, F.explode(F.sequence(
+               F.col("_nr_chunk") * COPY_CHUNK,
+               F.least(F.col("_nr_c"), (F.col("_nr_chunk") + 1) * COPY_CHUNK) - 1)).alias("_nr_i")))
+    return small.unionByName(big)
