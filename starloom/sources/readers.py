@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,13 +143,15 @@ def ingest_sources(spark: SparkSession, root: str, target_root: str,
             problems.append(str(err))
     if problems:
         raise SchemaDriftError("; ".join(problems))
-    counts = []
-    for name in names:
+    def store(name: str) -> DataFrame:
         target = f"{target_root.rstrip('/')}/{name}"
         read_source(spark, root, name, validate=False).write.mode("overwrite").parquet(target)
-        stored = spark.read.parquet(target)
-        counts.append(stored.select(F.lit(name).alias("table_name"),
-                                    F.count(F.lit(1)).alias("row_count")))
+        stored = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(target)
+        return stored.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+
+    # Independent tables are written by concurrent jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(store, names))
     result = counts[0]
     for part in counts[1:]:
         result = result.unionByName(part)
