@@ -43,7 +43,9 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        return StructType([StructField(c.name, c.dtype, True) for c in self.columns])
+        """Declared columns; text columns carry their width as ``{"width": n}``
+        metadata, which Spark keeps in the Parquet schema."""
+        return StructType([StructField(c.name, c.dtype, True, _width_metadata(c)) for c in self.columns])
 
     @property
     def column_names(self) -> list[str]:
@@ -54,6 +56,10 @@ class TableSpec:
         return [(c.name, c.width) for c in self.columns if c.width is not None]
 
 
+def _width_metadata(column: Column) -> dict:
+    return {"width": column.width} if column.width is not None else {}
+
+
 def _t(name, cols, key, refs=()):
     return TableSpec(name, tuple(Column(*c) for c in cols), tuple(key), tuple(refs))
 
@@ -160,12 +166,13 @@ FACT_NAMES = tuple(t.name for t in FACTS)
 
 
 def conform(df, spec: TableSpec):
-    """Cast to the declared column types in declared order; a column the
-    frame lacks becomes a typed null (loads are by declared position)."""
+    """Cast to the declared column types in declared order, with the declared
+    widths as column metadata; a column the frame lacks becomes a typed null
+    (loads are by declared position)."""
     from pyspark.sql import functions as F
 
     have = set(df.columns)
     return df.select(*[
-        (F.col(c.name) if c.name in have else F.lit(None)).cast(c.dtype).alias(c.name)
+        (F.col(c.name) if c.name in have else F.lit(None)).cast(c.dtype).alias(c.name, metadata=_width_metadata(c))
         for c in spec.columns
     ])

@@ -62,6 +62,7 @@ def test_create_schema_writes_empty_typed_tables(spark):
     t = spark.read.parquet(f"{root}/fact_internet_sales")
     assert t.count() == 0
     assert dict(t.dtypes)["list_price"] == "decimal(18,2)"
+    assert t.schema["product_name"].metadata == {"width": 50}
 
 
 def test_schema_drift_fails_before_writing(spark, tmp_path):
