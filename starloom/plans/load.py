@@ -84,10 +84,10 @@ def create_warehouse_schema(spark: SparkSession, source_root: str, warehouse_roo
     for name in SOURCE_TABLES:
         validate_source(spark, source_path(source_root, name), name)
     warehouse_root = warehouse_root or scratch_path(spark, "warehouse")
+    _run_all(lambda name=name: create_table(spark, warehouse_root, name) for name in TABLE_ORDER)
     layout = []
     for name in TABLE_ORDER:
         spec = TABLES[name]
-        create_table(spark, warehouse_root, name)
         for position, column in enumerate(spec.columns, start=1):
             layout.append((name, position, column.name, column.dtype.simpleString(), column.width,
                            column.name in spec.key))
