@@ -47,19 +47,23 @@ def _read_stream(spark: SparkSession, landing: str, table: str, files_per_batch:
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
+    """Start the query: with ``available_now`` process what has landed and
+    return when done, otherwise keep running every 10 seconds.  Returns the
+    StreamingQuery."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    return query
 
 
 def run_current_orders_stream(spark: SparkSession, landing: str, checkpoint: str, table_path: str,
-                              files_per_batch: int | None = 1, available_now: bool = True) -> None:
-    """Upsert streamed header rows into the current-orders table."""
+                              files_per_batch: int | None = 1, available_now: bool = True):
+    """Upsert streamed header rows into the current-orders table; returns the query."""
     log = order_header_log(spark, table_path)
-    _run(_read_stream(spark, landing, "order_header", files_per_batch),
+    return _run(_read_stream(spark, landing, "order_header", files_per_batch),
          lambda df, batch_id: log.merge(df, batch_id), checkpoint, available_now)
 
 
@@ -69,8 +73,8 @@ def current_orders_view(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def run_order_lines_stream(spark: SparkSession, landing: str, checkpoint: str, table_path: str,
-                           files_per_batch: int | None = 1, available_now: bool = True) -> None:
-    """Append each new order line once to ``table_path``.
+                           files_per_batch: int | None = 1, available_now: bool = True):
+    """Append each new order line once to ``table_path``; returns the query.
 
     ``dropDuplicates`` keeps every seen sales_order_detail_id in the state
     store (partitioned across executors, saved with the checkpoint), so a
@@ -78,7 +82,7 @@ def run_order_lines_stream(spark: SparkSession, landing: str, checkpoint: str, t
     """
     lines = BatchLog(spark, table_path, SOURCE_SCHEMAS["order_detail"])
     stream = _read_stream(spark, landing, "order_detail", files_per_batch).dropDuplicates(["sales_order_detail_id"])
-    _run(stream, lambda df, batch_id: lines.write(df, batch_id), checkpoint, available_now)
+    return _run(stream, lambda df, batch_id: lines.write(df, batch_id), checkpoint, available_now)
 
 
 def order_lines_view(spark: SparkSession, table_path: str) -> DataFrame:
@@ -137,12 +141,13 @@ def daily_sales_batch(spark: SparkSession, orders_path: str, deltas_path: str, b
 
 
 def run_daily_sales_stream(spark: SparkSession, landing: str, checkpoint: str, state_root: str,
-                           files_per_batch: int | None = 1, available_now: bool = True) -> None:
-    """Keep daily order counts and totals current as header rows stream in."""
+                           files_per_batch: int | None = 1, available_now: bool = True):
+    """Keep daily order counts and totals current as header rows stream in;
+    returns the query."""
     orders_path, deltas_path = f"{state_root}/orders", f"{state_root}/daily_deltas"
-    _run(_read_stream(spark, landing, "order_header", files_per_batch),
-         lambda df, batch_id: daily_sales_batch(spark, orders_path, deltas_path, df, batch_id),
-         checkpoint, available_now)
+    return _run(_read_stream(spark, landing, "order_header", files_per_batch),
+                lambda df, batch_id: daily_sales_batch(spark, orders_path, deltas_path, df, batch_id),
+                checkpoint, available_now)
 
 
 def daily_sales_view(spark: SparkSession, state_root: str) -> DataFrame:

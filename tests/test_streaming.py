@@ -91,3 +91,18 @@ def test_upserts_are_idempotent_under_replay(spark, replay):
     incremental.upsert_order_headers(spark, table, batches[replay], replay)
     got = {r.sales_order_id: r.revision_number for r in incremental.current_order_headers(spark, table).collect()}
     assert got == {1: 1, 2: 2, 3: 1}
+
+
+def test_continuous_mode_returns_a_stoppable_query(spark):
+    landing = scratch_path(spark, "landing")
+    for rows in HEADER_FILES:
+        spark.createDataFrame(rows, SOURCE_SCHEMAS["order_header"]).coalesce(1).write.mode("append").parquet(landing)
+    table = scratch_path(spark, "current")
+    query = streams.run_current_orders_stream(spark, landing, scratch_path(spark, "checkpoint"), table,
+                                              files_per_batch=None, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.sales_order_id: r.revision_number for r in streams.current_orders_view(spark, table).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}
