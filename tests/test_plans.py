@@ -23,3 +23,18 @@ def test_no_python_evaluation_and_no_cartesian_product(spark, name):
 def test_scans_are_pruned(spark):
     plan = _plan(jobs()["sales_by_territory_month"](spark, data_dir("sf0.001")))
     assert "comment" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_current_orders_are_limited_before_the_shuffle(spark):
+    plan = _plan(jobs()["sales_by_territory_month"](spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_order_lines_are_repartitioned_once_by_order(spark):
+    plan = _plan(jobs()["dim_product_sales"](spark, data_dir("sf0.001")))
+    assert plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_open_assignment_filter_reaches_the_scan(spark):
+    plan = _plan(jobs()["headcount_demographics"](spark, data_dir("sf0.001")))
+    assert "PushedFilters: [IsNull(end_date)" in plan
