@@ -11,6 +11,7 @@ upserts; the batch-id idempotence stays the same.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,11 +151,14 @@ class InternetSalesIncremental:
         dynamic partition pruning skip every batch folder that holds none of
         this batch's orders.
         """
-        self.headers.merge(headers, batch_id)
-        self.lines.write(lines, batch_id)
         touched = (headers.select("sales_order_id").unionByName(lines.select("sales_order_id"))
                    .where(F.col("sales_order_id").isNotNull()).distinct())
-        self.touched.write(touched, batch_id)
+        # The three logs are independent: write them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for done in [pool.submit(self.headers.merge, headers, batch_id),
+                         pool.submit(self.lines.write, lines, batch_id),
+                         pool.submit(self.touched.write, touched, batch_id)]:
+                done.result()
         seen = self.touched.read(before=batch_id + 1)
         now = seen.where(F.col("batch_id") == batch_id).select("sales_order_id")
         history = seen.join(now, "sales_order_id", "left_semi").checkpoint(eager=True)
