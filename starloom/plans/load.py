@@ -108,13 +108,13 @@ def build_tables(src: Sources) -> dict[str, DataFrame]:
     return tables
 
 
-def stage_tables(src: Sources, staging_root: str) -> dict[str, DataFrame]:
+def stage_tables(src: Sources, staging_root: str, cluster: bool = True) -> dict[str, DataFrame]:
     """Write every table once under ``staging_root`` and read it back.
 
     Dimensions are staged first; facts are built from the staged dimension
     rows, so each dimension is computed a single time.  Rows are sorted by the
-    table's key within each partition (no shuffle), which keeps Parquet
-    min/max statistics tight for later lookups by key.
+    table's key within each partition (no shuffle) when ``cluster`` is set,
+    which keeps Parquet min/max statistics tight for later lookups by key.
     """
     spark = src.spark
     staged: dict[str, DataFrame] = {}
@@ -122,7 +122,10 @@ def stage_tables(src: Sources, staging_root: str) -> dict[str, DataFrame]:
     def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
         def task() -> None:
             path = f"{staging_root}/{name}"
-            build().sortWithinPartitions(*TABLES[name].key).write.mode("overwrite").parquet(path)
+            rows = build()
+            if cluster:
+                rows = rows.sortWithinPartitions(*TABLES[name].key)
+            rows.write.mode("overwrite").parquet(path)
             staged[name] = spark.read.schema(TABLES[name].schema).parquet(path)
         return task
 
@@ -222,7 +225,8 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse_root: str |
 
 
 def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return stage_tables(Sources.read(spark, root), scratch_path(spark, "staged-warehouse"))
+    """The fourteen tables written once for checking (not for publishing)."""
+    return stage_tables(Sources.read(spark, root), scratch_path(spark, "staged-warehouse"), cluster=False)
 
 
 def warehouse_primary_key_check(spark: SparkSession, root: str) -> DataFrame:
