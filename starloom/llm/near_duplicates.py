@@ -138,16 +138,9 @@ def _confirmed(words: int, percent: int):
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, identity: str = "doc_id", text: str = "text", words: int = 5,
-                          percent: int = 85, block_rows: int = 8192, block_bytes: int = 64 << 20) -> DataFrame:
-    """One row per document: identity, ``n_shingles``, ``component_id``, ``kept``.
-
-    Documents are linked when 100 * |shared shingles| >= ``percent`` * |all shingles of both|
-    (80 or more); ``component_id`` is the smallest identity reachable by links, and ``kept`` marks
-    the document that has it.  Documents with equal sets are one class from the start, so copies
-    are never compared.  A document without words is linked with nothing; so is one whose identity
-    is null and that has no like.  Rows that repeat an identity with another text keep their own group.
-    """
+def _groups(docs: DataFrame, identity: str, text: str, words: int = 5,
+            percent: int = 85, block_rows: int = 8192, block_bytes: int = 64 << 20) -> DataFrame:
+    """What ``near_duplicate_groups`` returns, with the text's hash as ``text_key``."""
     if not 80 <= percent <= 100:
         raise ValueError("percent must lie between 80 and 100: the bands are laid out for that")
     spark = docs.sparkSession
@@ -181,9 +174,33 @@ def near_duplicate_groups(docs: DataFrame, identity: str = "doc_id", text: str =
     smallest = joined.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = joined.join(smallest, "component").select("set_id", F.col("component_id").alias("reached"))
     own = chosen.join(groups, "set_id", "left").select("set_id", F.coalesce("reached", "least").alias("component_id"))
-    return (signed.select("id", "n_shingles", "set_id").join(own, "set_id", "left")
-            .select(F.col("id").alias(identity), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(identity).eqNullSafe(F.col("component_id"))))
+    return (signed.select("id", "text_key", "n_shingles", "set_id").join(own, "set_id", "left")
+            .select("id", "text_key", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+            .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))
+
+
+def near_duplicate_groups(docs: DataFrame, identity: str = "doc_id", text: str = "text", **settings: int) -> DataFrame:
+    """One row per document: identity, ``n_shingles``, ``component_id``, ``kept``.
+
+    Documents are linked when 100 * |shared shingles| >= ``percent`` (85; 80 or more) * |all shingles of both|, a
+    shingle being ``words`` (5) words; ``component_id`` is the smallest identity reachable by links, and ``kept`` marks
+    the document that has it.  Documents with equal sets are one class from the start, so copies
+    are never compared.  A document without words is linked with nothing.  A null identity never names a group unless
+    all of its documents have none.  Repeated rows share their group.
+    """
+    return _groups(docs, identity, text, **settings).select(F.col("id").alias(identity), "n_shingles", "component_id", "kept")
+
+
+def without_near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text", **settings: int) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates; settings as in ``near_duplicate_groups``.
+
+    Of rows that repeat identity and text, one stays.
+    """
+    kept = (_groups(docs, identity, text, **settings).where("kept")
+            .select(F.col("id").alias("_id"), F.col("text_key").alias("_text")).distinct())
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(identity).alias("_own"), F.xxhash64(text).alias("_key"))
+    return (keyed.join(kept, F.expr("_own <=> _id and _key = _text"), "left_semi")
+            .dropDuplicates(["_own", "_key"]).select("row.*"))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
