@@ -21,6 +21,7 @@ def paired_blocks(rows: DataFrame, group: str, identity: Column, most: int, weig
     A group of at most ``most`` rows (or summed ``weight``) is one block.  A larger one is cut
     into parts by the hash of ``identity``, and each pair of parts is a block, so its rows
     are repeated once for every other part.  Rows arrive hash-partitioned and sorted by block.
+    ``part`` tells a row's part, and ``home`` marks one block of each part, to count the pairs inside a part once.
     """
     sizes = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"), F.sum(weight if weight is not None else F.lit(1)).alias("_weight"))
              .where("_rows > 1")
@@ -31,7 +32,8 @@ def paired_blocks(rows: DataFrame, group: str, identity: Column, most: int, weig
         F.array_remove(F.sequence(F.lit(0), F.col("_parts") - 1), F.col("_part")))
     dealt = (rows.join(sizes, group).withColumn("_part", part).withColumn("_other", F.explode(others))
              .withColumn("block", F.xxhash64(group, F.least("_part", "_other"), F.greatest("_part", "_other"))))
-    return dealt.drop("_parts", "_part", "_other").repartition("block").sortWithinPartitions("block", group)
+    home = F.col("_other") == (F.col("_part") + 1) % F.col("_parts")
+    return dealt.withColumn("part", F.col("_part")).withColumn("home", home).drop("_parts", "_part", "_other").repartition("block").sortWithinPartitions("block", group)
 
 
 def each_block(batches: Iterator[pa.RecordBatch], by: str = "block") -> Iterator[pa.Table]:
