@@ -99,18 +99,13 @@ def with_copy_index(counted: DataFrame, columns: list[str]) -> DataFrame:
     """Expand rows carrying a copy count ``_nr_c`` into that many rows with a
     copy index ``_nr_i``.
 
-    Rows with up to ``COPY_CHUNK`` copies expand where they are.  Larger groups
-    are cut into chunks that are hash-partitioned before expanding, so no task
-    produces more than a chunk of a hot group.  Everything here is a
-    deterministic function of the input rows.
+    Copies are cut into chunks of ``COPY_CHUNK`` that are hash-partitioned before
+    expanding, so no task produces more than a chunk of a hot row.  Everything
+    here is a deterministic function of the input rows.
     """
-    small = counted.where(F.col("_nr_c") <= COPY_CHUNK).select(
-        *columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nr_c") - 1)).alias("_nr_i"))
     chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_nr_c") - 1) / F.lit(COPY_CHUNK)).cast("long")))
-    big = (counted.where(F.col("_nr_c") > COPY_CHUNK)
-           .select(*columns, "_nr_c", chunk.alias("_nr_chunk"))
-           .repartition(*columns, "_nr_chunk")
-           .select(*columns, F.explode(F.sequence(
-               F.col("_nr_chunk") * COPY_CHUNK,
-               F.least(F.col("_nr_c"), (F.col("_nr_chunk") + 1) * COPY_CHUNK) - 1)).alias("_nr_i")))
-    return small.unionByName(big)
+    return (counted.select(*columns, "_nr_c", chunk.alias("_nr_chunk"))
+            .repartition(*columns, "_nr_chunk")
+            .select(*columns, F.explode(F.sequence(
+                F.col("_nr_chunk") * COPY_CHUNK,
+                F.least(F.col("_nr_c"), (F.col("_nr_chunk") + 1) * COPY_CHUNK) - 1)).alias("_nr_i")))

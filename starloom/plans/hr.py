@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import safe_ratio
 from starloom.operators.numbering import number_rows
+from starloom.session import publish
 from starloom.sources import Sources
 
 AS_OF = dt.date(2014, 12, 31)
@@ -171,20 +173,20 @@ def build_employee_department_scd2(src: Sources) -> DataFrame:
         F.col("end_date").isNull().alias("is_current"))
 
 
-TURNOVER_YEARS = (2010, 2014)
-
-
-def build_employee_turnover_by_year(src: Sources, years: tuple[int, int] = TURNOVER_YEARS) -> DataFrame:
+def build_employee_turnover_by_year(src: Sources) -> DataFrame:
     """Per department and year: employees assigned on 1 January, employees
     whose assignment there starts or ends during the year, and the leaver rate.
 
-    Each assignment expands only to the years it touches (bounded by the
-    range), and every department gets every year, zeros included.
+    Years run from the first assignment's start to the last change in the
+    history.  Each assignment expands only to the years it touches, and every
+    department gets every year, zeros included.
     """
-    first, last = years
     history = (src.dept_history
                .where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
                .select("business_entity_id", "department_id", "start_date", "end_date"))
+    first, last = history.agg(F.min(F.year("start_date")), F.max(F.greatest(F.year("start_date"), F.year("end_date")))).first()
+    if first is None:
+        first, last = 1, 0
     # Years whose 1 January the assignment covers.
     first_covered = F.year("start_date") + F.when(
         (F.month("start_date") == 1) & (F.dayofmonth("start_date") == 1), 0).otherwise(1)
@@ -203,7 +205,7 @@ def build_employee_turnover_by_year(src: Sources, years: tuple[int, int] = TURNO
                 .agg(F.countDistinct("business_entity_id").alias(alias)))
 
     grid = src.department.select("department_id", F.col("name").alias("department_name"),
-                                 F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year"))
+                                 F.explode(F.array(*map(F.lit, range(first, last + 1))).cast("array<int>")).alias("year"))
     rows = (grid.join(covered, ["department_id", "year"], "left")
             .join(moves("start_date", "joiners"), ["department_id", "year"], "left")
             .join(moves("end_date", "leavers"), ["department_id", "year"], "left"))
@@ -215,8 +217,10 @@ def build_employee_turnover_by_year(src: Sources, years: tuple[int, int] = TURNO
 
 
 def write_employee_assignment(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write the assignment dimension to ``target`` (replacing it) and return it."""
-    build_employee_department_scd2(Sources.read(spark, root)).write.mode("overwrite").parquet(target)
+    """Write the assignment dimension to ``target``, in place of an earlier version, and return it."""
+    staged = f"{target.rstrip('/')}-staged-{uuid.uuid4().hex}"
+    build_employee_department_scd2(Sources.read(spark, root)).write.parquet(staged)
+    publish(spark, staged, target)
     return spark.read.parquet(target)
 
 

@@ -3,8 +3,8 @@
 A load stages every table once (the write cuts lineage and fixes the surrogate
 keys), runs the key, reference and width checks over the staged rows, and then
 publishes only the tables that pass.  A failing table keeps its previous
-content.  Publishing overwrites the table folder, so a load stopped midway is
-repaired by running it again.
+content.  Publishing renames the staged folder into place, so readers see either
+the previous table or the new one.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from starloom.operators.checks import orphan_summary, primary_key_summary, union_all, width_violations
 from starloom.plans import dimensions, facts
 from starloom.plans.facts import Dimensions
-from starloom.plans.specs import DIMENSION_NAMES, FACT_NAMES, TABLES
-from starloom.session import scratch_path
+from starloom.plans.specs import DIMENSION_NAMES, FACT_NAMES, TABLES, conform
+from starloom.session import publish, scratch_path
 from starloom.sources import Sources
 
 TABLE_ORDER = DIMENSION_NAMES + FACT_NAMES
@@ -211,14 +211,15 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse_root: str |
     """
     warehouse_root = (warehouse_root or scratch_path(spark, "warehouse")).rstrip("/")
     staging_root = f"{warehouse_root}/_staging/{uuid.uuid4().hex}"
-    src = Sources.read(spark, source_root)
-    staged = stage_tables(src, staging_root)
-    failing, rows = _check_tables(staged)
-    passing = [name for name in TABLE_ORDER if name not in failing]
-    _run_all(lambda name=name: staged[name].write.mode("overwrite").parquet(f"{warehouse_root}/{name}")
-             for name in passing)
+    try:
+        staged = stage_tables(Sources.read(spark, source_root), staging_root)
+        failing, rows = _check_tables(staged)
+        for name in TABLE_ORDER:
+            if name not in failing:
+                publish(spark, f"{staging_root}/{name}", table_path(warehouse_root, name))
+    finally:
+        _remove_own_folder(spark, staging_root)
     results = [(name, rows[name], name not in failing) for name in TABLE_ORDER]
-    _remove_own_folder(spark, staging_root)
     schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType()),
                          StructField("written", BooleanType())])
     return spark.createDataFrame(results, schema)
@@ -244,37 +245,49 @@ def warehouse_string_width_check(spark: SparkSession, root: str) -> DataFrame:
     return string_width_report(_staged(spark, root))
 
 
-def load_table(df: DataFrame, spec_name: str, path: str, mode: str = "overwrite") -> DataFrame:
-    """Load one table: conform, check keys and widths, and write only if clean.
+def load_table(df: DataFrame, spec_name: str, path: str, mode: str = "overwrite",
+               parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Load one table: conform, check keys, references and widths, and write only if clean.
 
-    In append mode the key check covers the stored rows and the new rows
-    together.  Returns the primary-key and width summaries; raises
-    ``LoadRefused`` without writing when any check fails.
+    Columns are cast to their declared types and missing ones are typed nulls.  A fact
+    needs ``parents``, the dimensions that it refers to, by name.  In append mode the key check covers the
+    stored rows and the new rows together.  Returns the table's name and the rows
+    written; raises ``LoadRefused`` without writing when any check fails.  Whatever fails, the stored table stays as it was.
     """
     spec = TABLES[spec_name]
     spark = df.sparkSession
-    staging = scratch_path(spark, f"load-{spec_name}")
-    df.select(*spec.column_names).write.parquet(staging)
-    new_rows = spark.read.schema(spec.schema).parquet(staging)
-    candidate = new_rows
-    if mode == "append":
-        p, fs = _hadoop_path(spark, path)
-        if fs.exists(p):
-            candidate = spark.read.schema(spec.schema).parquet(path).unionByName(new_rows)
-    keys = primary_key_summary(candidate, spec.key).first()
-    widths = [(c, width_violations(new_rows, c, w).first().violating_rows) for c, w in spec.widths]
-    problems = []
-    if keys.null_key_rows or keys.repeated_keys:
-        problems.append(f"{keys.null_key_rows} null keys, {keys.repeated_keys} repeated keys")
-    problems += [f"{c}: {n} values too wide" for c, n in widths if n]
-    if problems:
+    missing = {ref.parent for ref in spec.references} - set(parents or {})
+    if missing:
+        raise ValueError(f"{spec_name} refers to {', '.join(sorted(missing))}: give them as parents")
+    staging = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex}"
+    try:
+        conform(df, spec).write.parquet(staging)
+        new_rows = candidate = spark.read.schema(spec.schema).parquet(staging)
+        if mode == "append":
+            p, fs = _hadoop_path(spark, path)
+            if fs.exists(p):
+                candidate = spark.read.schema(spec.schema).parquet(path).unionByName(new_rows)
+        keys = primary_key_summary(candidate, spec.key).first()
+        problems = []
+        if keys.null_key_rows or keys.repeated_keys:
+            problems.append(f"{keys.null_key_rows} null keys, {keys.repeated_keys} repeated keys")
+        for ref in spec.references:
+            orphans = orphan_summary(new_rows, ref.columns, parents[ref.parent], ref.parent_columns).first().orphan_rows
+            if orphans:
+                problems.append(f"{orphans} rows without their {ref.parent}")
+        widths = [(c, width_violations(new_rows, c, w).first().violating_rows) for c, w in spec.widths]
+        problems += [f"{c}: {n} values too wide" for c, n in widths if n]
+        if problems:
+            raise LoadRefused(f"{spec_name}: " + "; ".join(problems))
+        count = new_rows.count()
+        if mode == "append":
+            new_rows.write.mode("append").parquet(path)
+        else:
+            publish(spark, staging, path)
+    finally:
         _remove_own_folder(spark, staging)
-        raise LoadRefused(f"{spec_name}: " + "; ".join(problems))
-    count = new_rows.count()
-    new_rows.write.mode(mode).parquet(path)
-    _remove_own_folder(spark, staging)
     return spark.createDataFrame([(spec_name, count)], "table_name string, row_count bigint")
 
 
 class LoadRefused(RuntimeError):
-    """A table failed its key or width checks and was not written."""
+    """A table failed its key, reference or width checks and was not written."""

@@ -1,9 +1,11 @@
--- Per department and year 2010-2014: assigned on 1 January, joiners, leavers and leaver rate.
+-- Per department and year of the history: assigned on 1 January, joiners, leavers and leaver rate.
 WITH h AS (
   SELECT * FROM dept_history WHERE end_date IS NULL OR end_date >= start_date
+), r AS (
+  SELECT min(year(start_date)) AS first, max(greatest(year(start_date), year(end_date))) AS last FROM h
 ), y AS (
   SELECT d.department_id, d.name AS department_name, CAST(yr AS INTEGER) AS year
-  FROM department d CROSS JOIN range(2010, 2015) t(yr)
+  FROM department d, (SELECT unnest(range(first, last + 1)) AS yr FROM r)
 ), c AS (
   SELECT y.department_id, y.year,
          (SELECT count(DISTINCT h.business_entity_id) FROM h

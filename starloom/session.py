@@ -14,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -53,3 +54,26 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(spark: SparkSession, staged: str, target: str) -> None:
+    """Put the finished folder ``staged`` in the place of ``target`` by renaming.
+
+    An earlier version is moved aside to ``<parent>/_previous/`` and never deleted here; if the
+    new one cannot take its place, it moves back.  Both paths must lie in one file system.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path
+    new, old = path(staged), path(target.rstrip("/"))
+    aside = path(path(old.getParent(), "_previous"), f"{old.getName()}-{uuid.uuid4().hex[:12]}")
+    files = old.getFileSystem(context._jsc.hadoopConfiguration())
+    replaces = files.exists(old)
+    if replaces:
+        files.mkdirs(aside.getParent())
+        if not files.rename(old, aside):
+            raise OSError(f"{target} could not be moved aside")
+    files.mkdirs(old.getParent())
+    if not files.rename(new, old):
+        if replaces:
+            files.rename(aside, old)
+        raise OSError(f"{staged} could not be moved to {target}")

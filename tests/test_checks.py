@@ -1,8 +1,14 @@
 """Key, reference and width checks, and loads that refuse bad tables."""
 
+import datetime as dt
+import random
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.checks import orphan_summary, primary_key_summary, width_violations
+from starloom.operators.components import connected_components
 from starloom.plans import load
 from starloom.session import scratch_path
 
@@ -83,3 +89,44 @@ def test_schema_drift_fails_before_writing(spark, tmp_path):
     with pytest.raises(SchemaDriftError, match="missing column name"):
         ingest_sources(spark, str(root), str(target), names=["employee", "department"])
     assert not target.exists()
+
+
+def _fact_row(spark, amount, manager=7):
+    return spark.createDataFrame(
+        [(1, manager, "Ann Lee", "Sales Manager", dt.date(2010, 1, 4), dt.date(2011, 7, 1), Decimal(amount), Decimal("10.00"))],
+        "department_id bigint, manager_id bigint, manager_name string, job_title string, hire_date date, "
+        "quota_date date, quota decimal(19,4), total_sales decimal(18,2)")
+
+
+def _parents(spark):
+    return {
+        "dim_manager": spark.createDataFrame([(7, 1)], "manager_id bigint, department_id bigint"),
+        "dim_sales": spark.createDataFrame([(7, dt.date(2011, 7, 1))], "sales_person_id bigint, quota_date date"),
+        "dim_date": spark.createDataFrame([(dt.date(2011, 7, 1),)], "full_date_alternate_key date"),
+    }
+
+
+def test_load_conforms_types_and_refuses_orphans(spark):
+    target = scratch_path(spark, "table")
+    load.load_table(_fact_row(spark, "1.2350"), "fact_manager_sales", target, parents=_parents(spark))
+    assert [r.quota for r in spark.read.parquet(target).collect()] == [Decimal("1.24")]
+    with pytest.raises(load.LoadRefused, match="dim_manager"):
+        load.load_table(_fact_row(spark, "5", manager=8), "fact_manager_sales", target, parents=_parents(spark))
+    assert [r.manager_id for r in spark.read.parquet(target).collect()] == [7]
+
+
+def test_a_failing_write_leaves_the_table(spark):
+    target = scratch_path(spark, "table")
+    load.load_table(_dim_department(spark, [(1, "Sales", 3)]), "dim_department", target)
+    broken = _dim_department(spark, [(2, "HR", 1)]).withColumn("department_id", F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        load.load_table(broken, "dim_department", target)
+    assert [r.department_id for r in spark.read.parquet(target).collect()] == [1]
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = list(range(1000))
+    random.Random(3).shuffle(chain)
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a int, b int")
+    found = connected_components(edges, "a", "b").collect()
+    assert len(found) == 1000 and {r.component for r in found} == {0}
