@@ -24,8 +24,10 @@ from starloom.llm.words import mix, pieces, scan
 from starloom.session import scratch_path
 
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-_WORDS_AT_ONCE = 4_000_000
-_PAIR = [("count", "u4")]
+_WORDS_AT_ONCE = 2_000_000
+_PAIR = [("count", "u1")]
+_OFTEN = [("count", "f8")]  # of pairs seen _MANY times and more, which have a file of their own
+_MANY = 255
 _WORD = [("count", "f8"), ("followed", "u4"), ("backoff", "f4")]
 
 
@@ -76,7 +78,7 @@ def _counted_pairs(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def out() -> pa.RecordBatch:
+        def out() -> Iterator[pa.RecordBatch]:
             before, token = (np.concatenate(x) for x in zip(*held))
             held.clear()
             key = _pair(before, token)
@@ -86,15 +88,18 @@ def _counted_pairs(shards: int):
             count = np.diff(np.append(first, len(key))).astype(np.uint32)
             before, token = before[order[first]], token[order[first]]
             cuts = np.searchsorted(_shard(key[first], shards), np.arange(shards + 1))
-            return _rows(*zip(*((k, _blob(before[a:b], token[a:b], count[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)))
+            for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:  # equal predecessors stand together, which compresses
+                    own = a + np.argsort(before[a:b], kind="stable")
+                    yield _rows([k], [_blob(before[own], token[own], count[own])])
 
         for batch in batches:
             for _, texts in pieces(batch.column(0)):
                 held.append(_tokens(texts)[:2])
                 if sum(len(t) for _, t in held) >= _WORDS_AT_ONCE:
-                    yield out()
+                    yield from out()
         if held:
-            yield out()
+            yield from out()
     return run
 
 
@@ -178,7 +183,9 @@ def _merged_pairs(folder: str, shards: int):
             first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
             count = np.add.reduceat(count[order].astype(np.int64), first)
             before, token = before[order[first]], token[order[first]]
-            file = SortedFile.write(folder, _PAIR, key[first], np.minimum(count, 0xFFFFFFFF))
+            file = SortedFile.write(folder, _PAIR, key[first], np.minimum(count, _MANY))
+            often = count >= _MANY
+            frequent = SortedFile.write(folder, _OFTEN, key[first][often], count[often])
             del key, order
             seen = [int((count == n).sum()) for n in (1, 2, 3, 4)]
             one = np.ones(len(token), dtype=np.int64)
@@ -192,8 +199,9 @@ def _merged_pairs(folder: str, shards: int):
             n = len(kept)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in kept] + [None], pa.int32()), pa.array([b for _, b in kept] + [None], pa.binary()),
-                 pa.array([None] * n + [block["shard"][0].as_py()], pa.int32()), pa.array([None] * n + [file.path]), pa.array([None] * n + [[file.rows, *seen]], pa.list_(pa.int64()))],
-                names=["shard", "blob", "file_shard", "path", "numbers"])
+                 pa.array([None] * n + [block["shard"][0].as_py()], pa.int32()), pa.array([None] * n + [file.path]), pa.array([None] * n + [frequent.path]),
+                 pa.array([None] * n + [[file.rows, *seen, frequent.rows]], pa.list_(pa.int64()))],
+                names=["shard", "blob", "file_shard", "path", "frequent", "numbers"])
     return run
 
 
@@ -219,6 +227,7 @@ class BigramModel:
 
     shards: int
     pairs: dict[int, SortedFile]
+    frequent: dict[int, SortedFile]
     words: dict[int, SortedFile]
     texts: int
     tokens: int
@@ -237,7 +246,10 @@ class BigramModel:
         context, _, left = _lookup(self.words, self.shards, before, 3)
         start = before == _START
         context = np.where(start, self.texts, context)
-        (together,) = _lookup(self.pairs, self.shards, _pair(before, token), 1)
+        pair = _pair(before, token)
+        (together,) = _lookup(self.pairs, self.shards, pair, 1)
+        many = np.flatnonzero(together == _MANY)
+        (together[many],) = _lookup(self.frequent, self.shards, pair[many], 1)
         single = np.maximum(followed - self.word_discounts[np.minimum(followed, 3).astype(int)], 0) / max(self.distinct_pairs, 1) + self.word_rest / (self.vocabulary + 1)
         seen = np.maximum(context, 1)
         chance = np.where(context > 0, np.maximum(together - self.pair_discounts[np.minimum(together, 3).astype(int)], 0) / seen + left / seen * single, single)
@@ -256,10 +268,10 @@ def train(docs: DataFrame, text: str = "text") -> BigramModel:
     source = docs.select(F.col(text).alias("text"))
     shards = max(1, source.rdd.getNumPartitions())
     blocks = source.mapInArrow(_counted_pairs(shards), "shard int, blob binary").repartition(shards, "shard").sortWithinPartitions("shard")
-    merged = blocks.mapInArrow(_merged_pairs(folder, shards), "shard int, blob binary, file_shard int, path string, numbers array<long>").checkpoint()
-    pair_files = merged.where("path is not null").select("file_shard", "path", "numbers").collect()
-    pair_numbers = np.sum([r["numbers"] for r in pair_files], axis=0) if pair_files else np.zeros(5, dtype=int)
-    less = discounts(*map(int, pair_numbers[1:]))
+    merged = blocks.mapInArrow(_merged_pairs(folder, shards), "shard int, blob binary, file_shard int, path string, frequent string, numbers array<long>").checkpoint()
+    pair_files = merged.where("path is not null").select("file_shard", "path", "frequent", "numbers").collect()
+    pair_numbers = np.sum([r["numbers"] for r in pair_files], axis=0) if pair_files else np.zeros(6, dtype=int)
+    less = discounts(*map(int, pair_numbers[1:5]))
     words = merged.where("shard is not null").select("shard", "blob").repartition(shards, "shard").sortWithinPartitions("shard")
     word_files = words.mapInArrow(_merged_words(folder, less), "file_shard int, path string, numbers array<long>").collect()
     word_numbers = np.sum([r["numbers"] for r in word_files], axis=0) if word_files else np.zeros(7, dtype=int)
@@ -268,7 +280,8 @@ def train(docs: DataFrame, text: str = "text") -> BigramModel:
     distinct = int(pair_numbers[0])
     rest = (word_less[1] * followed[0] + word_less[2] * followed[1] + word_less[3] * (vocabulary - followed[0] - followed[1])) / distinct if distinct else 1.0
     files = lambda rows, fields: {r["file_shard"]: SortedFile(r["path"], r["numbers"][0], fields) for r in rows}
-    return BigramModel(shards, files(pair_files, _PAIR), files(word_files, _WORD), docs.count(), tokens, vocabulary, distinct, less, word_less, float(rest))
+    frequent = {r["file_shard"]: SortedFile(r["frequent"], r["numbers"][5], _OFTEN) for r in pair_files}
+    return BigramModel(shards, files(pair_files, _PAIR), frequent, files(word_files, _WORD), docs.count(), tokens, vocabulary, distinct, less, word_less, float(rest))
 
 
 def score(docs: DataFrame, model: BigramModel, identity: str = "doc_id", text: str = "text") -> DataFrame:
