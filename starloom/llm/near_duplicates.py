@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.blocks import binary_rows, each_block, linked, paired_blocks
+from starloom.llm.joins import sent_if_small
 from starloom.llm.words import mix, pieces, ranges, scan
 from starloom.operators.components import connected_components
 from starloom.session import shared_dir
@@ -163,10 +164,9 @@ def _groups(docs: DataFrame, identity: str, text: str, words: int = 5,
     candidates = connected_components(likely.mapInArrow(_alike, "a binary, b binary"), "a", "b")
 
     # Full sets of what remains, read again from the texts.
-    members = candidates.join(chosen, F.col("node") == F.col("set_id")).select("set_id", "component", "id", "text_key")
+    members = candidates.join(chosen, F.col("node") == F.col("set_id")).select("set_id", "component", F.col("id").alias("i"), F.col("text_key").alias("k")).checkpoint()
     texts = (source.withColumn("text_key", F.xxhash64("text"))
-             .join(members.select("set_id", "component", F.col("id").alias("i"), F.col("text_key").alias("k")),
-                   F.expr("text_key = k and id <=> i")).select("set_id", "component", "text").dropDuplicates(["set_id"]))
+             .join(sent_if_small(members), F.expr("text_key = k and id <=> i")).select("set_id", "component", "text").dropDuplicates(["set_id"]))
     whole = paired_blocks(texts, "component", F.col("set_id"), block_bytes, F.octet_length("text")).select("block", "set_id", "text")
     links = connected_components(whole.mapInArrow(_confirmed(words, percent), "a binary, b binary"), "a", "b")
 
@@ -196,11 +196,12 @@ def without_near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str
 
     Of rows that repeat identity and text, one stays.
     """
-    kept = (_groups(docs, identity, text, **settings).where("kept")
-            .select(F.col("id").alias("_id"), F.col("text_key").alias("_text")).distinct())
+    found = _groups(docs, identity, text, **settings).groupBy("id", "text_key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    special = found.where("not kept or rows > 1").checkpoint()  # all others stay as they are, without a shuffle of their texts
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(identity).alias("_own"), F.xxhash64(text).alias("_key"))
-    return (keyed.join(kept, F.expr("_own <=> _id and _key = _text"), "left_semi")
-            .dropDuplicates(["_own", "_key"]).select("row.*"))
+    same = F.expr("_own <=> id and _key = text_key")
+    repeated = keyed.join(sent_if_small(special.where("kept")), same, "left_semi").dropDuplicates(["_own", "_key"])
+    return keyed.join(sent_if_small(special), same, "left_anti").unionByName(repeated).select("row.*")
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
