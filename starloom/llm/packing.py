@@ -97,7 +97,7 @@ def _cut(definition, end_id: int, longest: int):
             _encoders.clear()
             _encoders[key] = WordEncoder(definition.value)
         for batch in batches:
-            for at, texts in pieces(batch.column(1)):
+            for at, texts in pieces(batch.column(1), 4 << 20):  # large slices share more words
                 ids, counts = _encoders[key].encode(texts, end_id)
                 lengths = [binary_lengths(int(n), longest) for n in counts]
                 row = np.repeat(np.arange(len(texts)), [len(x) for x in lengths])

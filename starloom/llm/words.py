@@ -53,7 +53,7 @@ class Words:
     data: np.ndarray
 
 
-def pieces(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def pieces(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """(first row, rows) of consecutive slices of about ``most_bytes``; a longer text is a slice of its own."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -66,6 +66,7 @@ def pieces(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, pa
         end = max(start + 1, int(np.searchsorted(total, done + most_bytes, "right")))
         yield start, texts.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # workers live on between jobs
 
 
 def scan(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
