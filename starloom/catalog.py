@@ -10,6 +10,7 @@ from starloom.plans import (
     approx,
     baskets,
     customers,
+    development,
     dimensions,
     facts,
     hr,
@@ -38,16 +39,20 @@ def jobs() -> dict[str, Job]:
                   "report_man_power", "report_manager_sales", "product_category_members",
                   "report_man_power_properties"],
         load: ["create_warehouse_schema", "build_warehouse", "warehouse_primary_key_check",
-               "warehouse_foreign_key_check", "warehouse_string_width_check"],
+               "warehouse_foreign_key_check", "warehouse_string_width_check", "warehouse_load_history"],
+        development: ["fact_training_attendance", "fact_performance_review", "training_participation",
+                      "performance_review_summary", "reviewer_calibration", "rating_change_after_training",
+                      "overdue_reviews"],
         quality: ["ingest_sources", "source_key_check", "source_orphan_check"],
         hr: ["headcount_demographics", "age_band_headcount", "headcount_by_hire_year",
              "leave_balance_by_department", "employee_tenure_stats", "department_transfers",
              "headcount_month_end", "employee_department_scd2", "employee_turnover_by_year"],
         org: ["org_hierarchy_paths", "team_headcount_rollup", "team_sales_rollup"],
-        identity: ["duplicate_person_candidates", "person_identity_clusters"],
+        identity: ["duplicate_person_candidates", "person_identity_clusters", "person_master"],
         sales: ["sales_by_territory_month", "running_sales_by_salesperson", "sales_yoy_growth",
                 "salesperson_leaderboard", "salesperson_commission", "late_shipments",
-                "order_total_reconciliation", "quota_attainment", "salesperson_annual_review"],
+                "order_total_reconciliation", "quota_attainment", "salesperson_annual_review",
+                "month_close_restatement"],
         customers: ["customer_rfm", "customer_cohort_retention", "customer_order_gaps",
                     "customer_contact_completeness"],
         products: ["top_products_per_category", "product_margin_by_subcategory", "discount_impact",

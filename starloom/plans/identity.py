@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.components import member_components
+from starloom.plans.load import replace_table
+from starloom.session import scratch_path
 from starloom.sources import Sources
 
 _SPACE_RUN = r"(?U)\s+"
@@ -24,18 +26,22 @@ def normalised_email(e: Column) -> Column:
     return F.lower(F.regexp_replace(e, _EDGE_SPACE, ""))
 
 
+def named_emails(src: Sources) -> DataFrame:
+    """Each person's normalised name with each of their normalised e-mails."""
+    return (src.person
+            .select("business_entity_id", normalised_name(F.col("first_name"), F.col("last_name")).alias("name"),
+                    F.explode("email_addresses").alias("email"))
+            .where(F.col("email").isNotNull())
+            .select("business_entity_id", "name", normalised_email(F.col("email")).alias("email")))
+
+
 def build_duplicate_person_candidates(src: Sources) -> DataFrame:
     """Pairs of persons with equal normalised names sharing a normalised e-mail.
 
     The result is the pairs themselves; blocking on (name, e-mail) keeps the
     join to records that already agree on both.
     """
-    keyed = (src.person
-             .select("business_entity_id", normalised_name(F.col("first_name"), F.col("last_name")).alias("name"),
-                     F.explode("email_addresses").alias("email"))
-             .where(F.col("email").isNotNull())
-             .select("business_entity_id", "name", normalised_email(F.col("email")).alias("email"))
-             .distinct())
+    keyed = named_emails(src).distinct()
     a = keyed.select(F.col("business_entity_id").alias("person_id_a"), "name", "email")
     b = keyed.select(F.col("business_entity_id").alias("person_id_b"), "name", "email")
     pairs = a.join(b, ["name", "email"]).where(F.col("person_id_a") < F.col("person_id_b"))
@@ -65,6 +71,39 @@ def build_person_identity_clusters(src: Sources) -> DataFrame:
                     "cluster_size"))
 
 
+def build_person_master_map(src: Sources) -> DataFrame:
+    """(business_entity_id, master_id) of every person: the smallest id among the records of the same human.
+
+    Records with equal name and e-mail belong together, and so do chains of them.
+    """
+    links = named_emails(src).select(F.col("business_entity_id").alias("member"), F.struct("name", "email").alias("token"))
+    found = member_components(links).select(F.col("member").alias("business_entity_id"), "component")
+    return (src.person.select("business_entity_id").join(found, "business_entity_id", "left")
+            .select("business_entity_id", F.coalesce("component", "business_entity_id").alias("master_id")))
+
+
+def build_person_master(src: Sources, master_map: DataFrame) -> DataFrame:
+    """One record per human: all ids, the name entered last, and all distinct e-mails and phone numbers."""
+    def entries(column: str, of) -> Column:
+        found = F.filter(F.transform(F.coalesce(F.col(column), F.array()), of), lambda x: x.isNotNull())
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(found))))
+
+    latest = F.max_by(F.struct("first_name", "last_name"), F.struct("modified_date", -F.col("business_entity_id")))
+    return (src.person.join(master_map, "business_entity_id").groupBy("master_id")
+            .agg(F.array_sort(F.collect_list("business_entity_id")).alias("member_ids"), latest.alias("latest"),
+                 entries("email_addresses", normalised_email).alias("email_addresses"),
+                 entries("phones", lambda phone: phone["number"]).alias("phone_numbers"))
+            .select("master_id", "member_ids", "latest.first_name", "latest.last_name", "email_addresses", "phone_numbers"))
+
+
+def person_master(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Store one master record per human in person_master and every old id's master in person_master_map."""
+    src = Sources.read(spark, root)
+    warehouse_root = (warehouse_root or scratch_path(spark, "warehouse")).rstrip("/")
+    master_map = replace_table(build_person_master_map(src), f"{warehouse_root}/person_master_map")
+    return replace_table(build_person_master(src, master_map), f"{warehouse_root}/person_master")
+
+
 def duplicate_person_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of person records with equal names sharing an e-mail."""
     return build_duplicate_person_candidates(Sources.read(spark, root))

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from starloom.operators.checks import orphan_summary, primary_key_summary, union_all, width_violations
 from starloom.plans import dimensions, facts
@@ -69,6 +69,17 @@ def read_table(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame
     return spark.read.schema(TABLES[name].schema).parquet(table_path(warehouse_root, name))
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` beside ``path``, put it there by renaming, and return the stored rows."""
+    staged = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(staged)
+        publish(df.sparkSession, staged, path)
+    finally:
+        _remove_own_folder(df.sparkSession, staged)
+    return df.sparkSession.read.parquet(path)
+
+
 def create_warehouse_schema(spark: SparkSession, source_root: str, warehouse_root: str | None = None) -> DataFrame:
     """Create the fourteen empty tables with their declared columns and types
     under ``warehouse_root`` (a new folder under the shared folder if not
@@ -181,8 +192,8 @@ def string_width_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def _check_tables(tables: Mapping[str, DataFrame]) -> tuple[set[str], dict[str, int]]:
-    """Names of the tables failing any check, and every table's row count.
+def _check_tables(tables: Mapping[str, DataFrame]) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """The failing tables with the checks that they fail, and every table's row count.
 
     The three reports run as concurrent jobs; each collects one row per
     table, reference or column.
@@ -192,22 +203,32 @@ def _check_tables(tables: Mapping[str, DataFrame]) -> tuple[set[str], dict[str,
         lambda: foreign_key_report(tables).collect(),
         lambda: string_width_report(tables).collect(),
     ])
-    failing = {r.table_name for r in keys if r.null_key_rows or r.repeated_keys}
-    failing |= {r.child_table for r in refs if r.orphan_rows}
-    failing |= {r.table_name for r in widths if r.violating_rows}
+    found = {
+        "primary_key": {r.table_name for r in keys if r.null_key_rows or r.repeated_keys},
+        "foreign_key": {r.child_table for r in refs if r.orphan_rows},
+        "string_width": {r.table_name for r in widths if r.violating_rows},
+    }
+    failing = {name: [check for check, names in found.items() if name in names] for name in set().union(*found.values())}
     return failing, {r.table_name: r.rows for r in keys}
 
 
 def _failing_tables(tables: Mapping[str, DataFrame]) -> set[str]:
-    return _check_tables(tables)[0]
+    return set(_check_tables(tables)[0])
 
 
 def build_warehouse(spark: SparkSession, source_root: str, warehouse_root: str | None = None) -> DataFrame:
     """Rebuild all fourteen tables, dimensions before facts, publishing only
     those with no null or repeated key, no orphan row and no over-wide value.
 
-    Returns (table_name, row_count, written).  The summaries collected here are
-    one row per table, reference or column - never table rows.
+    Returns (table_name, row_count, written).
+    """
+    return load_run(spark, source_root, warehouse_root).drop("failing_checks")
+
+
+def load_run(spark: SparkSession, source_root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Rebuild the warehouse and tell per table its rows, whether it was written and which checks it fails.
+
+    The summaries collected here are one row per table, reference or column - never table rows.
     """
     warehouse_root = (warehouse_root or scratch_path(spark, "warehouse")).rstrip("/")
     staging_root = f"{warehouse_root}/_staging/{uuid.uuid4().hex}"
@@ -219,10 +240,31 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse_root: str |
                 publish(spark, f"{staging_root}/{name}", table_path(warehouse_root, name))
     finally:
         _remove_own_folder(spark, staging_root)
-    results = [(name, rows[name], name not in failing) for name in TABLE_ORDER]
-    schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType()),
-                         StructField("written", BooleanType())])
-    return spark.createDataFrame(results, schema)
+    results = [(name, rows[name], name not in failing, failing.get(name, [])) for name in TABLE_ORDER]
+    return spark.createDataFrame(results, "table_name string, row_count bigint, written boolean, failing_checks array<string>")
+
+
+def record_load(spark: SparkSession, source_root: str, warehouse_root: str) -> DataFrame:
+    """Rebuild the warehouse, add the run to its table warehouse_load_history, and return the whole history.
+
+    Runs are numbered from 1.  A run adds its own files; those of earlier runs stay untouched.
+    Loads of one warehouse run one after another, as they also replace its tables.
+    """
+    path = table_path(warehouse_root, "warehouse_load_history")
+    p, fs = _hadoop_path(spark, path)
+    last = spark.read.parquet(path).agg(F.max("run_id")).first()[0] if fs.exists(p) else None
+    (load_run(spark, source_root, warehouse_root)
+     .select(F.lit((last or 0) + 1).cast("long").alias("run_id"), "table_name", F.col("row_count").alias("rows_staged"),
+             "written", "failing_checks")
+     .write.mode("append").parquet(path))
+    return spark.read.parquet(path)
+
+
+def warehouse_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """History of a new warehouse that is loaded twice, so that the second run replaces the first one's tables."""
+    warehouse_root = scratch_path(spark, "warehouse")
+    record_load(spark, root, warehouse_root)
+    return record_load(spark, root, warehouse_root)
 
 
 def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -157,6 +157,37 @@ def build_salesperson_annual_review(src: Sources) -> DataFrame:
         F.rank().over(year_board).cast("int").alias("sales_rank"))
 
 
+def build_month_close_restatement(src: Sources) -> DataFrame:
+    """Each order month's total as known when the month closed, and as known now.
+
+    An order counts at close with its highest revision that had arrived by then: no higher one
+    came before the month's end.  One window over the revisions of an order finds both versions.
+    """
+    rows = (src.order_header.select("sales_order_id", "revision_number", "total_due", utc_date("modified_date").alias("arrived"),
+                                    month_start(utc_date("order_date")).alias("order_month"))
+            .dropDuplicates(["sales_order_id", "revision_number"]))
+    order = Window.partitionBy("sales_order_id")
+    higher = order.orderBy(F.col("revision_number").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    close = F.add_months("order_month", 1)
+    rows = (rows.withColumn("superseded", F.min("arrived").over(higher)).withColumn("first_arrived", F.min("arrived").over(order))
+            .withColumn("final", F.count(F.lit(1)).over(higher) == 0)
+            .withColumn("in_time", F.col("arrived") < close).withColumn("late", F.col("first_arrived") >= close)
+            .withColumn("at_close", F.col("in_time") & (F.col("superseded").isNull() | (F.col("superseded") >= close))))
+    zero = F.lit(0).cast(SUM4)
+    return (rows.groupBy("order_month")
+            .agg(F.coalesce(F.sum(F.when(F.col("at_close"), F.col("total_due"))), zero).cast(SUM4).alias("closed_total"),
+                 F.sum(F.when(F.col("final"), F.col("total_due"))).cast(SUM4).alias("final_total"),
+                 F.count_if(F.col("final") & F.col("late")).alias("late_orders"),
+                 F.count_if(F.col("final") & ~F.col("late") & ~F.col("in_time")).alias("revised_orders"),
+                 F.count_if("final").alias("orders"))
+            .where("orders > 0").drop("orders"))
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How far late orders and revisions changed each month's sales after its close."""
+    return build_month_close_restatement(Sources.read(spark, root))
+
+
 def sales_by_territory_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly order counts and revenue per territory, online versus reseller."""
     return build_sales_by_territory_month(Sources.read(spark, root))

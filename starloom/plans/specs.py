@@ -1,4 +1,4 @@
-"""The fourteen warehouse tables: columns, types, string widths, keys and references."""
+"""The warehouse tables: columns, types, string widths, keys and references."""
 
 from __future__ import annotations
 
@@ -160,7 +160,20 @@ FACTS = (
     ]),
 )
 
-TABLES: dict[str, TableSpec] = {t.name: t for t in DIMENSIONS + FACTS}
+# Facts loaded on their own, outside the rebuild of the fourteen tables above.
+STAFF_FACTS = (
+    _t("fact_training_attendance", [
+        ("training_id", BIGINT), ("training_name", TEXT, 100), ("department_id", BIGINT), ("department_name", TEXT, 50),
+        ("training_category", TEXT, 50), ("training_duration", INT), ("training_location", TEXT, 50),
+        ("employee_id", BIGINT), ("attended_on", DATE), ("hours", DecimalType(6, 2)),
+    ], ["employee_id", "training_id", "attended_on"]),
+    _t("fact_performance_review", [
+        ("employee_id", BIGINT), ("review_date", DATE), ("reviewer_id", BIGINT), ("department_id", BIGINT),
+        ("department_name", TEXT), ("rating", INT), ("previous_rating", INT),
+    ], ["employee_id", "review_date"]),
+)
+
+TABLES: dict[str, TableSpec] = {t.name: t for t in DIMENSIONS + FACTS + STAFF_FACTS}
 DIMENSION_NAMES = tuple(t.name for t in DIMENSIONS)
 FACT_NAMES = tuple(t.name for t in FACTS)
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from starloom.sources.schemas import SOURCE_SCHEMAS
+from starloom.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
 
 class SchemaDriftError(ValueError):
@@ -134,7 +134,7 @@ def ingest_sources(spark: SparkSession, root: str, target_root: str,
     them leaves every target untouched.  Rows are kept exactly as delivered.
     Returns (table_name, row_count) of the stored tables.
     """
-    names = list(names or SOURCE_SCHEMAS)
+    names = list(names or SOURCE_TABLES)
     problems = []
     for name in names:
         try:

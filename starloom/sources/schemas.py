@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw source tables.
+"""Declared schemas of the raw source tables.
 
 Ids are 64-bit, money is decimal(19,4), timestamps are UTC instants and dates
 are calendar dates.  Person rows carry their e-mail addresses and phones as
@@ -169,8 +169,34 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The twelve tables that the warehouse is built from.
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
+# Trainings and reviews feed their own facts and need not be there for the warehouse.
+SOURCE_SCHEMAS |= {
+    "employee_review": _schema(
+        ("business_entity_id", LongType()),
+        ("review_date", DateType()),
+        ("reviewer_id", LongType()),
+        ("rating", IntegerType()),
+        ("modified_date", TimestampType()),
+    ),
+    "training": _schema(
+        ("training_id", LongType()),
+        ("name", StringType()),
+        ("category", StringType()),
+        ("location", StringType()),
+        ("duration_hours", IntegerType()),
+        ("modified_date", TimestampType()),
+    ),
+    "training_attendance": _schema(
+        ("business_entity_id", LongType()),
+        ("training_id", LongType()),
+        ("attended_on", DateType()),
+        ("hours", DecimalType(6, 2)),
+    ),
+}
+
 # Natural key of each source table, used by the source data-quality report.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "department": ("department_id",),
