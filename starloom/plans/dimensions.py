@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import day_name, full_name, money2, title_key, week_of_year_sunday
+from starloom.operators.joins import spread_join
 from starloom.operators.numbering import number_rows
 from starloom.operators.revisions import current_orders, distinct_lines, latest_quotas
 from starloom.plans.specs import TABLES, conform
@@ -166,13 +167,8 @@ def build_dim_product_sales(src: Sources) -> DataFrame:
 def build_dim_customer(src: Sources) -> DataFrame:
     """One row per customer, order, address, e-mail and phone.
 
-    customer_id doubles as the person id.  The customer-side rows (addresses x
-    e-mails x phones, a handful per customer) are built first and joined to the
-    orders last; a customer with a large share of orders is split by adaptive
-    skew-join handling rather than landing in one task.
+    customer_id doubles as the person id.
     """
-    customers = src.sales_customer.select("customer_id", "territory_id", "account_number")
-    addresses = src.person_address.select(F.col("business_entity_id").alias("customer_id"), "address_id")
     contacts = (src.person
                 .select(F.col("business_entity_id").alias("customer_id"),
                         full_name("first_name", "last_name").alias("customer_name"),
@@ -181,10 +177,25 @@ def build_dim_customer(src: Sources) -> DataFrame:
                         F.explode("phones").alias("phone"))
                 .select("customer_id", "customer_name", "customer_email_address",
                         F.col("phone.number").alias("phone_number")))
+    return _customer_orders(src, contacts)
+
+
+def build_reachable_customers(src: Sources) -> DataFrame:
+    """The customer dimension without its contacts: one row per customer, order and address, for
+    customers with an e-mail and a phone.  Enough for whatever reads no contact columns and counts no rows."""
+    reachable = (src.person.where((F.size("email_addresses") > 0) & (F.size("phones") > 0))
+                 .select(F.col("business_entity_id").alias("customer_id")))
+    return _customer_orders(src, reachable)
+
+
+def _customer_orders(src: Sources, contacts: DataFrame) -> DataFrame:
+    """Customers with their addresses and ``contacts``, a handful of rows each, joined to their
+    orders last and in shares, so that a customer with very many orders fills several tasks."""
+    customers = src.sales_customer.select("customer_id", "territory_id", "account_number")
+    addresses = src.person_address.select(F.col("business_entity_id").alias("customer_id"), "address_id")
     orders = current_orders(src.order_header, ["sales_order_id", "customer_id", "total_due"])
-    rows = customers.join(addresses, "customer_id").join(contacts, "customer_id").join(orders, "customer_id")
-    out = rows.withColumn("total_due", money2("total_due"))
-    return conform(out, TABLES["dim_customer"])
+    rows = spread_join(orders, customers.join(addresses, "customer_id").join(contacts, "customer_id"), "customer_id", "sales_order_id")
+    return conform(rows.withColumn("total_due", money2("total_due")), TABLES["dim_customer"])
 
 
 BUILDERS = {

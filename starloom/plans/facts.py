@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import money2, title_key
+from starloom.operators.joins import spread_join
 from starloom.operators.numbering import number_rows
 from starloom.plans import dimensions as dims
 from starloom.plans.specs import TABLES, conform
@@ -34,7 +35,8 @@ def build_fact_man_power(d: Dimensions) -> DataFrame:
     count of employee rows holding the role's title.
 
     Both factors are counted before joining, so the join sees one row per
-    (department, manager) and per title instead of all employee rows.
+    (department, manager) and per title instead of all employee rows.  Departments are few, so
+    each one's managers are dealt over several tasks.
     """
     managers = (d["dim_manager"].groupBy("department_id", "manager_id")
                 .agg(F.count(F.lit(1)).alias("manager_rows"), F.min("manager_name").alias("manager_name")))
@@ -43,9 +45,8 @@ def build_fact_man_power(d: Dimensions) -> DataFrame:
     roles = d["dim_job_role"].select("job_role_id", "department_id", "job_title",
                                      title_key("job_title").alias("title_key"))
     departments = d["dim_department"].select("department_id", "department_name")
-    rows = (roles.join(holders, "title_key")
-            .join(managers, "department_id")
-            .join(departments, "department_id")
+    roles = roles.join(holders, "title_key").join(departments, "department_id")
+    rows = (spread_join(managers, roles, "department_id", "manager_id")
             .withColumn("number_of_employees", F.col("manager_rows") * F.col("holders")))
     numbered = number_rows(rows, ["department_id", "manager_id", "job_role_id"], "fact_man_power_id")
     return conform(numbered, TABLES["fact_man_power"])
@@ -73,17 +74,26 @@ def build_fact_manager_sales(d: Dimensions) -> DataFrame:
     return conform(managers.join(sales, "manager_id"), TABLES["fact_manager_sales"])
 
 
-def build_fact_employee_training(d: Dimensions) -> DataFrame:
-    """Each employee row with the training whose id equals the employee id,
-    repeated for every manager row of the employee's department."""
+def matched_trainings(d: Dimensions) -> DataFrame:
+    """Each employee row with its department and the training whose id equals the employee id."""
     employees = d["dim_employee"].select("employee_id", "department_id")
     trainings = d["dim_training"].select(F.col("training_id"), "training_name", "training_category",
                                          "training_duration", "training_location")
     departments = d["dim_department"].select("department_id", "department_name")
+    return employees.join(trainings, employees.employee_id == trainings.training_id).join(departments, "department_id")
+
+
+def build_fact_employee_training(d: Dimensions) -> DataFrame:
+    """Each employee row with its matched training, repeated for every manager row of the
+    employee's department.  Departments are few, so each one's employees are dealt over several tasks."""
     managers = d["dim_manager"].select("department_id", "manager_id")
-    rows = (employees.join(trainings, employees.employee_id == trainings.training_id)
-            .join(departments, "department_id")
-            .join(managers, "department_id"))
+    rows = spread_join(matched_trainings(d), managers, "department_id", "employee_id")
+    return conform(rows, TABLES["fact_employee_training"])
+
+
+def build_managed_trainings(d: Dimensions) -> DataFrame:
+    """The training fact without its managers: one row per employee row whose department has a manager."""
+    rows = matched_trainings(d).join(d["dim_manager"].select("department_id"), "department_id", "left_semi")
     return conform(rows, TABLES["fact_employee_training"])
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.members import attribute_members, attribute_tuples, member_properties, non_empty_tuples
-from starloom.plans import facts
+from starloom.plans import dimensions, facts
 from starloom.plans.facts import Dimensions
 from starloom.sources import Sources
 
@@ -68,6 +68,12 @@ def _dims(spark: SparkSession, root: str) -> Dimensions:
     return Dimensions(Sources.read(spark, root))
 
 
+def _internet_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The internet sales fact, each row once instead of once per e-mail and phone of the customer."""
+    src = Sources.read(spark, root)
+    return facts.build_fact_internet_sales(Dimensions(src, {"dim_customer": dimensions.build_reachable_customers(src)}))
+
+
 def report_employee_performance(spark: SparkSession, root: str) -> DataFrame:
     """Browse report over the employee performance fact."""
     return report_employee_performance_of(facts.build_fact_employee_performance(_dims(spark, root)))
@@ -75,12 +81,12 @@ def report_employee_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def report_employee_training(spark: SparkSession, root: str) -> DataFrame:
     """Browse report over the training fact."""
-    return report_employee_training_of(facts.build_fact_employee_training(_dims(spark, root)))
+    return report_employee_training_of(facts.build_managed_trainings(_dims(spark, root)))
 
 
 def report_internet_sales(spark: SparkSession, root: str) -> DataFrame:
     """Browse report over the internet sales fact: which products each customer bought online."""
-    return report_internet_sales_of(facts.build_fact_internet_sales(_dims(spark, root)))
+    return report_internet_sales_of(_internet_sales(spark, root))
 
 
 def report_man_power(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +101,7 @@ def report_manager_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def product_category_members(spark: SparkSession, root: str) -> DataFrame:
     """The members of the product-category attribute of the internet sales fact."""
-    return attribute_members(facts.build_fact_internet_sales(_dims(spark, root)), "product_category")
+    return attribute_members(_internet_sales(spark, root), "product_category")
 
 
 def report_man_power_properties(spark: SparkSession, root: str) -> DataFrame:
