@@ -29,7 +29,7 @@ def order_baskets(order_detail: DataFrame) -> DataFrame:
 
 def frequent_sets(baskets: DataFrame, support: Fraction) -> tuple[DataFrame, int]:
     """(items, freq) for every product set in at least ``support`` x N baskets,
-    and N."""
+    and N.  The sets are stored, so that reading them again mines nothing."""
     baskets = baskets.checkpoint(eager=True)
     n = baskets.count()
     if n == 0:
@@ -37,8 +37,8 @@ def frequent_sets(baskets: DataFrame, support: Fraction) -> tuple[DataFrame, int
         return empty, 0
     model = FPGrowth(itemsCol="items", minSupport=max(float(support) * (1 - 1e-9), 1e-12)).fit(baskets)
     sets = model.freqItemsets.where(F.col("freq") * F.lit(support.denominator) >= F.lit(n * support.numerator))
-    return sets.select(F.array_sort("items").cast("array<bigint>").alias("items"),
-                       F.col("freq").cast("long").alias("freq")), n
+    sets = sets.select(F.array_sort("items").cast("array<bigint>").alias("items"), F.col("freq").cast("long").alias("freq"))
+    return sets.checkpoint(), n
 
 
 def build_frequent_itemsets(src: Sources, support: Fraction = ITEMSET_SUPPORT) -> DataFrame:

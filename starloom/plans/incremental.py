@@ -42,12 +42,15 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows with their batch_id, optionally only batches before ``before``."""
+    def read(self, before: int | None = None, batches: Sequence[int] | None = None) -> DataFrame:
+        """All rows with their batch_id, optionally only batches before ``before`` or those named.
+        Folders of other batches are not opened."""
         full = StructType(self.schema.fields + [StructField("batch_id", LongType())])
         if not _exists(self.spark, self.path):
             return self.spark.createDataFrame([], full)
         rows = self.spark.read.schema(full).parquet(self.path)
+        if batches is not None:
+            rows = rows.where(F.col("batch_id").isin(list(batches)))
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
@@ -97,7 +100,7 @@ def line_rules() -> list[tuple[str, object]]:
 def classify_order_lines(order_detail: DataFrame, order_header: DataFrame) -> DataFrame:
     """Distinct lines with ``reason``: the first failed rule, null when valid."""
     known = order_header.select("sales_order_id").distinct().withColumn("_known_order", F.lit(True))
-    lines = order_detail.distinct().join(known, "sales_order_id", "left").withColumn(
+    lines = order_detail.repartition("sales_order_id").distinct().join(known, "sales_order_id", "left").withColumn(
         "_known_order", F.coalesce(F.col("_known_order"), F.lit(False)))
     reason = None
     for name, failed in line_rules():
@@ -147,9 +150,8 @@ class InternetSalesIncremental:
         """Record one batch and rebuild the fact rows of the orders it touched.
 
         The touched-orders log says in which earlier batches each order
-        appeared; joining the header and line logs on (order, batch) lets
-        dynamic partition pruning skip every batch folder that holds none of
-        this batch's orders.
+        appeared, so the header and line logs are read only in the folders of
+        those batches.
         """
         touched = (headers.select("sales_order_id").unionByName(lines.select("sales_order_id"))
                    .where(F.col("sales_order_id").isNotNull()).distinct())
@@ -162,9 +164,10 @@ class InternetSalesIncremental:
         seen = self.touched.read(before=batch_id + 1)
         now = seen.where(F.col("batch_id") == batch_id).select("sales_order_id")
         history = seen.join(now, "sales_order_id", "left_semi").checkpoint(eager=True)
-        known_headers = (self.headers.read(before=batch_id + 1)
+        batches = [r.batch_id for r in history.select("batch_id").distinct().collect()]
+        known_headers = (self.headers.read(batches=batches)
                          .join(history, ["sales_order_id", "batch_id"], "left_semi").drop("batch_id"))
-        known_lines = (self.lines.read(before=batch_id + 1)
+        known_lines = (self.lines.read(batches=batches)
                        .join(history, ["sales_order_id", "batch_id"], "left_semi").drop("batch_id"))
         frames = {name: self.reference.table(name) for name in
                   ("sales_customer", "person", "person_address", "product", "product_subcategory")}

@@ -267,24 +267,34 @@ def warehouse_load_history(spark: SparkSession, root: str) -> DataFrame:
     return record_load(spark, root, warehouse_root)
 
 
-def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The fourteen tables written once for checking (not for publishing)."""
-    return stage_tables(Sources.read(spark, root), scratch_path(spark, "staged-warehouse"), cluster=False)
+def _report(spark: SparkSession, root: str, warehouse_root: str | None, report: Callable[[Mapping[str, DataFrame]], DataFrame]) -> DataFrame:
+    """``report`` on the tables stored under ``warehouse_root`` (those never loaded are created empty), or,
+    without one, on tables built from the sources for this check and removed after it.  A report has one row per table, reference or column."""
+    if warehouse_root:
+        for name in TABLE_ORDER:
+            create_table(spark, warehouse_root, name)
+        return report({name: read_table(spark, warehouse_root, name) for name in TABLE_ORDER})
+    staging = scratch_path(spark, "staged-warehouse")
+    try:
+        found = report(stage_tables(Sources.read(spark, root), staging, cluster=False))
+        return spark.createDataFrame(found.collect(), found.schema)
+    finally:
+        _remove_own_folder(spark, staging)
 
 
-def warehouse_primary_key_check(spark: SparkSession, root: str) -> DataFrame:
+def warehouse_primary_key_check(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Null key parts and repeated keys of all fourteen warehouse tables."""
-    return primary_key_report(_staged(spark, root))
+    return _report(spark, root, warehouse_root, primary_key_report)
 
 
-def warehouse_foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
+def warehouse_foreign_key_check(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Orphan rows of every declared fact-to-dimension reference."""
-    return foreign_key_report(_staged(spark, root))
+    return _report(spark, root, warehouse_root, foreign_key_report)
 
 
-def warehouse_string_width_check(spark: SparkSession, root: str) -> DataFrame:
+def warehouse_string_width_check(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Text values longer than their declared width, per warehouse column."""
-    return string_width_report(_staged(spark, root))
+    return _report(spark, root, warehouse_root, string_width_report)
 
 
 def load_table(df: DataFrame, spec_name: str, path: str, mode: str = "overwrite",

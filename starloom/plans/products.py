@@ -13,8 +13,11 @@ PIVOT_YEARS = [2010, 2011, 2012, 2013, 2014, 2015]
 
 
 def known_order_lines(src: Sources, columns: list[str]) -> DataFrame:
-    """Distinct order lines whose order has a header row (any revision)."""
-    lines = distinct_lines(src.order_detail, ["sales_order_id", *columns])
+    """Distinct order lines whose order has a header row (any revision).
+
+    Lines are dealt by order once, for both the removal of repeats and the join.
+    """
+    lines = distinct_lines(src.order_detail.repartition("sales_order_id"), ["sales_order_id", *columns])
     orders = src.order_header.select("sales_order_id").distinct()
     return lines.join(orders, "sales_order_id", "left_semi")
 

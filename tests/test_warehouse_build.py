@@ -89,3 +89,14 @@ def test_failed_table_keeps_previous_content(spark):
     for name, written in result.items():
         if not written:
             assert spark.read.parquet(f"{target}/{name}").count() == 0
+
+
+def test_checks_read_a_stored_warehouse_and_leave_no_folders(spark, tmp_path):
+    from starloom.session import shared_dir
+    from support import data_dir
+
+    written = {r.table_name for r in load.build_warehouse(spark, data_dir("sf0.001"), str(tmp_path)).collect() if r.written}
+    stored = {tuple(r) for r in load.warehouse_primary_key_check(spark, "unused", str(tmp_path)).collect() if r.table_name in written}
+    built = {tuple(r) for r in load.warehouse_primary_key_check(spark, data_dir("sf0.001")).collect() if r.table_name in written}
+    assert stored == built and len(stored) == len(written) > 0
+    assert not [name for name in os.listdir(shared_dir(spark).removeprefix("file:")) if name.startswith("staged-warehouse")]
