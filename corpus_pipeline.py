@@ -20,8 +20,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    """One document of each group of near duplicates: a similarity of 0.8 or more over runs of five words."""
+    return near_duplicates.without_near_duplicates(docs, percent=80)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

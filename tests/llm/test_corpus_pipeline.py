@@ -1,6 +1,6 @@
 """The whole pipeline on the test data's smallest scale."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_near_duplicates, run
 from support import data_dir
 
 
@@ -15,3 +15,11 @@ def test_every_stage_keeps_the_columns_of_documents(spark):
 def test_pipeline_packs_documents(spark):
     packed = run(spark, data_dir("sf0.001"))
     assert packed.where("length > 4096 or octet_length(ids) != 4 * length").count() == 0 < packed.count()
+
+
+def test_near_duplicates_go_from_a_similarity_of_four_fifths(spark):
+    """Made-up texts: 1 and 2 share 196 of 239 runs of five words (0.82), 3 and 4 share 196 of 256 (0.77)."""
+    word = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    texts = [(1, word("a", 200)), (2, f"{word('a', 200)} {word('b', 43)}"), (3, word("c", 200)), (4, f"{word('c', 200)} {word('d', 60)}")]
+    kept = keep_one_of_near_duplicates(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
