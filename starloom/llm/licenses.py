@@ -29,25 +29,66 @@ _BSD_CONDITIONS = (
     "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
     "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
     "following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+              "this software without specific prior written permission.")
+_BSD_ADVERTISING = ("All advertising materials mentioning features or use of this software must display the following acknowledgement: This product "
+                    "includes software developed")
+
+
+def _gnu_templates() -> dict[str, str]:
+    found = {}
+    for name, kind, version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+                                ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
+        program = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+        found |= {
+            f"{name} notice": f"This work is licensed under the GNU {kind} Public License, version {version}.",
+            f"{name}-or-later notice": f"This work is licensed under the GNU {kind} Public License, version {version} or later.",
+            f"{name}-only": f"{program} version {version} as published by the Free Software Foundation.",
+            f"{name}-or-later": f"{program} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        }
+    return found
+
+
+def _creative_commons_templates() -> dict[str, str]:
+    found = {}
+    for kind, words in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+                        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            found[f"CC-{kind}-{version} notice"] = f"Licensed under CC {kind} {version}."
+            found[f"CC-{kind}-{version}"] = f"This work is licensed under a Creative Commons {words} {version} License."
+    return found
+
+
 #: Names with the wording of license texts and of the notices that point to them.
 TEMPLATES = {
     "MIT": _MIT_GRANT,
     "MIT notice": "Released under the MIT License.",
     "BSD-2-Clause": _BSD_CONDITIONS,
+    "BSD-3-Clause": f"{_BSD_CONDITIONS} {_BSD_NAMES}",
+    "BSD-4-Clause": f"{_BSD_CONDITIONS} {_BSD_ADVERTISING} {_BSD_NAMES}",
+    "BSD notice": "Released under the BSD License.",
+    "BSD-2-Clause notice": "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause notice": "Released under the BSD 3-Clause License.",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
            "provided that the above copyright notice and this permission notice appear in all copies.",
+    "ISC notice": "Released under the ISC License.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
                   "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
                "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
+    "MPL-2.0 notice": "Licensed under the Mozilla Public License, version 2.0.",
+    "EPL-2.0 notice": "Licensed under the Eclipse Public License, version 2.0.",
+    "BSL-1.0 notice": "Distributed under the Boost Software License, Version 1.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, "
+                 "sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or "
+                 "non-commercial",
+    **_gnu_templates(),
+    **_creative_commons_templates(),
 }
+#: Words that tell a license from its relatives.
+VARIANT_WORDS = ("mit bsd isc apache mozilla eclipse boost gnu general lesser library affero clause later cc creative by nc nd sa attribution noncommercial "
+                 "noderivatives noderivs sharealike no modified 0 1 2 3 4 5")
 
 
 def aligned(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]:
@@ -88,47 +129,76 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def _spans(words: np.ndarray, first: np.ndarray, template: np.ndarray, coverage: float) -> Iterator[tuple[int, int, int]]:
-    """(first word, last word, aligned words) of passages that cover the template well enough.
-
-    A passage may be half as long again as the template.  Only stretches that hold enough of the template's words are aligned.
-    """
-    vocabulary = np.unique(template)
-    need, most = int(np.ceil(coverage * len(template))), len(template) * 3 // 2 + 1
-    hits = np.flatnonzero(np.isin(words, vocabulary))
-    if len(hits) < need:
-        return
-    near = np.flatnonzero(hits[need - 1:] - hits[:len(hits) - need + 1] < most)
-    bounds = first[np.searchsorted(first, hits[near], "right")] if len(near) else first  # where each hit's text ends
-    wanted, after = template.tolist(), 0
-    for start, end in zip(hits[near].tolist(), bounds.tolist()):
-        if start < after:
-            continue
-        passage = words[start:min(end, start + most)]
-        if np.isin(vocabulary, passage).sum() < coverage * len(vocabulary) - (len(template) - len(vocabulary)):
-            continue
-        pairs = aligned(passage.tolist(), wanted)
-        if len(pairs) >= need:
-            after = start + pairs[-1][0] + 1
-            yield start + pairs[0][0], after - 1, len(pairs)
+class _Template:
+    """A template as numbers of words; ``variants`` tells for each number whether it is a variant word."""
+
+    def __init__(self, words: np.ndarray, variants: np.ndarray, coverage: float):
+        self.words, self.variants = words.tolist(), variants
+        self.vocabulary = np.unique(words)
+        self.own = np.zeros(len(variants), dtype=bool)
+        self.own[words] = True
+        self.keys = self.vocabulary[variants[self.vocabulary]]
+        self.need, self.most = max(1, int(np.ceil(coverage * len(words)))), len(words) * 3 // 2 + 1
+
+    def align(self, passage: np.ndarray) -> list[tuple[int, int]]:
+        """The aligned positions, or none if too few words align or the passage names a relative of the license."""
+        if np.isin(self.vocabulary, passage).sum() < self.need - (len(self.words) - len(self.vocabulary)):
+            return []
+        pairs = aligned(passage.tolist(), self.words)
+        if len(pairs) < self.need:
+            return []
+        if len(self.keys):
+            theirs = passage[pairs[0][0]:pairs[-1][0] + 1]
+            named = theirs[np.argmax(np.isin(theirs, self.keys)):]
+            if not np.array_equal(np.unique(named[self.variants[named]]), self.keys):
+                return []
+        return pairs
+
+    def spans(self, places: np.ndarray, numbers: np.ndarray, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(first word, last word, aligned words) of passages that cover the template well enough.
+
+        A passage may be half as long again as the template.  Only stretches that hold enough of the template's words are aligned.
+        """
+        hits = places[self.own[numbers]]
+        if len(hits) < self.need:
+            return
+        near = hits[np.flatnonzero(hits[self.need - 1:] - hits[:len(hits) - self.need + 1] < self.most)]
+        ends = np.minimum(first[np.searchsorted(first, near, "right")], near + self.most) if len(near) else near
+        after = 0
+        for start, end in zip(near.tolist(), ends.tolist()):
+            if start < after:
+                continue
+            pairs = self.align(words[start:end])
+            if pairs:
+                after = start + pairs[-1][0] + 1
+                yield start + pairs[0][0], after - 1, len(pairs)
 
 
 def _found(templates: dict[str, str], coverage: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = list(templates)
-        known = [scan(pa.array([templates[name]]), NOT_ALPHANUMERIC).hashes for name in names]
+        hashes = [scan(pa.array([text]), NOT_ALPHANUMERIC).hashes for text in (*templates.values(), VARIANT_WORDS)]
+        vocabulary = np.unique(np.concatenate(hashes))
+        other = len(vocabulary)  # the number of every word that no template has
+        variants = np.isin(np.arange(other + 1), np.searchsorted(vocabulary, hashes[-1]))
+        known = [_Template(np.searchsorted(vocabulary, h), variants, coverage) for h in hashes[:-1]]
         for batch in batches:
             for at, texts in pieces(batch.column(1)):
                 words = scan(texts, NOT_ALPHANUMERIC)
-                spans = [(n, a, b, k) for k, template in enumerate(known) for a, b, n in _spans(words.hashes, words.first, template, coverage)]
-                spans.sort(key=lambda s: (-s[0], -s[0] / len(known[s[3]]), s[1], s[3]))
+                numbers = np.searchsorted(vocabulary, words.hashes)
+                numbers[vocabulary[np.minimum(numbers, other - 1)] != words.hashes] = other
+                places = np.flatnonzero(numbers < other)
+                there = np.bincount(numbers, minlength=other + 1) > 0
+                spans = [(n, a, b, k) for k, template in enumerate(known) if there[template.keys].all()
+                         for a, b, n in template.spans(places, numbers[places], numbers, words.first)]
+                spans.sort(key=lambda s: (-s[0], -s[0] / len(known[s[3]].words), s[1], s[3]))
                 taken: list[tuple[int, int]] = []
                 rows = []
                 for n, a, b, k in spans:  # of overlapping passages the one with the most aligned words counts
                     if all(b < c or d < a for c, d in taken):
                         taken.append((a, b))
                         row = int(np.searchsorted(words.first, a, "right")) - 1
-                        rows.append((row, names[k], n / len(known[k]), a, b))
+                        rows.append((row, names[k], n / len(known[k].words), a, b))
                 text_start = np.concatenate([[0], np.cumsum([len(t or "") for t in texts.cast(pa.binary()).to_pylist()])]) if rows else [0]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)).take(pa.array([r[0] for r in rows], pa.int64())), pa.array([r[1] for r in rows], pa.string()),
@@ -141,8 +211,8 @@ def _found(templates: dict[str, str], coverage: float):
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.8, identity: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per license passage: identity, license, coverage, start_byte, end_byte.
 
-    Words are runs of letters and digits, without regard to the case of A-Z.  A passage counts if at least ``coverage`` of the template's words align; the
-    byte range lies in the text's UTF-8 form.  A document may have several passages or none; null and empty texts have none.  Repeated rows are reported each.
+    Words are runs of letters and digits, without regard to the case of A-Z.  A passage counts if at least ``coverage`` of the template's words align
+    and, from the license's name on, it has the same ``VARIANT_WORDS`` as the template; the byte range lies in the text's UTF-8 form.  A document may have several passages or none; null and empty texts have none.  Repeated rows are reported each.
     """
     source = docs.select(F.col(identity).alias("id"), F.col(text).alias("text"))
     kind = source.schema["id"].dataType.simpleString()

@@ -207,6 +207,16 @@ def test_licenses_are_found_where_they_stand(spark, docs, empty):
     assert licenses.find_licenses(docs).count() == licenses.find_licenses(empty).count() == 0
 
 
+def test_licenses_are_told_from_their_relatives(spark):
+    """Every template has its own name; relatives without a template have none."""
+    unknown = ["Licensed under the Apache License, Version 1.1.", "Released under the MIT No Attribution License.", "Released under the Example License.",
+               "This work is licensed under the GNU Free Documentation License, version 3.", "Licensed under CC BY 9.0."]
+    texts = [(text, name) for name, text in licenses.TEMPLATES.items()] + [(text, None) for text in unknown]
+    texts.append(("This is licensed under the GNU General Public License, version 2", "GPL-2.0 notice"))
+    found = licenses.find_licenses(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted((f.doc_id, f.license) for f in found) == [(k, name) for k, (_, name) in enumerate(texts) if name]
+
+
 def test_alignment_rises_in_both():
     pairs = licenses.aligned([1, 2, 9, 3, 4, 2, 5], [1, 2, 3, 2, 4, 5])
     assert pairs == sorted(pairs) and len(pairs) == 5
