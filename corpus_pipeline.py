@@ -14,8 +14,15 @@ from starloom.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the labelled documents teach; those without any letter go."""
-    judged = language.identify(docs, language.train(docs))
+    """Documents whose language can be told; those without any letter go.
+
+    A text in a language that no label teaches counts as the nearest one taught, and stays.  Without
+    any label there is nothing to tell languages by, and every document with a letter stays.
+    """
+    model = language.train(docs)
+    if model is None:
+        return docs.where(language.has_letter(F.col("text")))
+    judged = language.identify(docs, model)
     return judged.where(F.col("language.lang") != language.UNDETERMINED).select(*docs.columns)
 
 

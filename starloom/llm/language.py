@@ -118,7 +118,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_
 
     The sample bounds what the driver holds: 16 KB a row.  Rows whose text or language is null or whose text has no letter are left out.
     """
-    usable = labelled.select(F.lower(F.col(text)).alias("text"), F.col(lang).alias("lang")).where("lang is not null").where(_has_letter(F.col("text")))
+    usable = labelled.select(F.lower(F.col(text)).alias("text"), F.col(lang).alias("lang")).where("lang is not null").where(has_letter(F.col("text")))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy(F.col(lang).alias("lang")).count().collect() if r["lang"] is not None}
     if not counts:
         return None
@@ -141,7 +141,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_
     return LanguageModel(families, {(a, b): _machine(samples[a], samples[b]) for a, b in pairs})
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; a null text has none."""
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
@@ -164,7 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
     if model is None:
         return docs.withColumn("language", nothing)
     predict = F.arrow_udf(_predictor(model), "lang string, score double")
-    return docs.withColumn("language", F.when(_has_letter(F.col(text)), predict(F.lower(F.col(text)))).otherwise(nothing))
+    return docs.withColumn("language", F.when(has_letter(F.col(text)), predict(F.lower(F.col(text)))).otherwise(nothing))
 
 
 def held_out(identity: Column, parts: int) -> Column:

@@ -1,6 +1,6 @@
 """The whole pipeline on the test data's smallest scale."""
 
-from corpus_pipeline import STAGES, keep_one_of_near_duplicates, run
+from corpus_pipeline import STAGES, keep_known_languages, keep_one_of_near_duplicates, run
 from support import data_dir
 
 
@@ -23,3 +23,8 @@ def test_near_duplicates_go_from_a_similarity_of_four_fifths(spark):
     texts = [(1, word("a", 200)), (2, f"{word('a', 200)} {word('b', 43)}"), (3, word("c", 200)), (4, f"{word('c', 200)} {word('d', 60)}")]
     kept = keep_one_of_near_duplicates(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
