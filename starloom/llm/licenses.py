@@ -158,20 +158,32 @@ class _Template:
         """(first word, last word, aligned words) of passages that cover the template well enough.
 
         A passage may be half as long again as the template.  Only stretches that hold enough of the template's words are aligned.
+        Common words before a license may open a passage that ends inside it, so of overlapping passages the best is taken.
         """
         hits = places[self.own[numbers]]
         if len(hits) < self.need:
             return
         near = hits[np.flatnonzero(hits[self.need - 1:] - hits[:len(hits) - self.need + 1] < self.most)]
         ends = np.minimum(first[np.searchsorted(first, near, "right")], near + self.most) if len(near) else near
-        after = 0
+        best: tuple[int, int, int] | None = None
+        reach = after = -1  # the last word of the first of the overlapping passages, and of the last one taken
         for start, end in zip(near.tolist(), ends.tolist()):
-            if start < after:
+            if best and start > reach:
+                yield best
+                best, after = None, best[1]
+            if start <= after or best and best[2] == len(self.words) == best[1] - best[0] + 1:
                 continue
             pairs = self.align(words[start:end])
+            if pairs and pairs[0][0] >= self.need:  # a less complete passage may stand right before
+                pairs = self.align(words[start:start + pairs[0][0]]) or pairs
             if pairs:
-                after = start + pairs[-1][0] + 1
-                yield start + pairs[0][0], after - 1, len(pairs)
+                found = (start + pairs[0][0], start + pairs[-1][0], len(pairs))
+                if best is None:
+                    best, reach = found, found[1]
+                elif found[0] <= reach and (found[2], found[0] - found[1]) > (best[2], best[0] - best[1]):
+                    best = found
+        if best:
+            yield best
 
 
 def _found(templates: dict[str, str], coverage: float):

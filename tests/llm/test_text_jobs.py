@@ -217,6 +217,16 @@ def test_licenses_are_told_from_their_relatives(spark):
     assert sorted((f.doc_id, f.license) for f in found) == [(k, name) for k, (_, name) in enumerate(texts) if name]
 
 
+def test_licenses_among_common_words_are_whole(spark):
+    common = "The rest of the text is here to be read by all of the people in the work, and this is the use of it under the terms."
+    texts = [f"{common} {text} {common}" for text in licenses.TEMPLATES.values()]
+    twice = "Published under the MIT License. Released under the MIT License."
+    found = licenses.find_licenses(spark.createDataFrame([*enumerate(texts), (-1, twice)], "doc_id long, text string")).collect()
+    assert sorted((f.start_byte, f.end_byte) for f in found if f.doc_id == -1) == [(10, 31), (33, 63)]
+    whole = {f.doc_id: (f.license, f.coverage, texts[f.doc_id].encode()[f.start_byte:f.end_byte].decode()) for f in found if f.doc_id >= 0}
+    assert whole == {k: (name, 1.0, text.rstrip("./")) for k, (name, text) in enumerate(licenses.TEMPLATES.items())}
+
+
 def test_alignment_rises_in_both():
     pairs = licenses.aligned([1, 2, 9, 3, 4, 2, 5], [1, 2, 3, 2, 4, 5])
     assert pairs == sorted(pairs) and len(pairs) == 5
