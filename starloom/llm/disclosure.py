@@ -209,15 +209,15 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     Null and clean texts stay as they are.
     """
     numbered = docs.toDF(*map(str, range(len(docs.columns))))  # names that cannot clash with ``spans``
-    at = docs.columns.index(text)
-    found = private_spans(numbered, numbered.columns, str(at))
+    names, at = numbered.columns, docs.columns.index(text)
+    found = private_spans(numbered, names, str(at))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, spans = batch.columns
             columns[at] = pa.array([_masked(t, [tuple(s.values()) for s in own]) if own else t
                                     for t, own in zip(columns[at].to_pylist(), spans.to_pylist())], pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=numbered.columns)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return found.mapInArrow(run, numbered.schema).toDF(*docs.columns)
 
