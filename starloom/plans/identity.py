@@ -96,6 +96,45 @@ def build_person_master(src: Sources, master_map: DataFrame) -> DataFrame:
             .select("master_id", "member_ids", "latest.first_name", "latest.last_name", "email_addresses", "phone_numbers"))
 
 
+def _shortened(name: Column, edits: int, most: int) -> Column:
+    """All distinct texts left when up to ``edits`` code points are deleted from the first ``most`` of a name.
+
+    Two names within that many edits have one of them in common.
+    """
+    head = F.left(name, F.lit(most))
+
+    def without_one(text: Column) -> Column:
+        places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.lit(most))))
+
+    found = last = F.array(head)
+    for _ in range(edits):
+        last = F.array_distinct(F.flatten(F.transform(last, without_one)))
+        found = F.array_union(found, last)
+    return found
+
+
+def build_misspelt_person_candidates(src: Sources, edits: int = 2, head: int = 14) -> DataFrame:
+    """Pairs of persons whose normalised names are at most ``edits`` apart and who share a phone number or a postal code.
+
+    Persons meet where they share such a value and what is left of their names' first ``head`` letters after deletions,
+    so a postal code with very many people does not bring all of them together.  Whole names are then compared.
+    """
+    names = src.person.select(F.col("business_entity_id").alias("id"), normalised_name(F.col("first_name"), F.col("last_name")).alias("name"), "phones")
+    phones = (names.select("id", "name", F.explode("phones.number").alias("number")).where("number is not null")
+              .select("id", "name", F.struct(F.lit("").alias("country"), F.col("number").alias("value")).alias("shared")))
+    postal = (src.person_address.where("postal_code is not null and country_code is not null")
+              .select(F.col("business_entity_id").alias("id"), F.struct(F.concat(F.lit("in "), "country_code").alias("country"), F.col("postal_code").alias("value")).alias("shared"))
+              .join(names.select("id", "name"), "id").select("id", "name", "shared"))
+    known = phones.unionByName(postal).distinct()
+    keyed = known.withColumn("left_over", F.explode(_shortened(F.col("name"), edits, head))).withColumn("key", F.xxhash64("shared", "left_over")).drop("left_over")
+    a, b = (keyed.select(F.col("id").alias(f"person_id_{x}"), F.col("name").alias(f"name_{x}"), F.col("shared").alias(f"shared_{x}"), "key") for x in "ab")
+    near = (a.join(b, "key").where("person_id_a < person_id_b and shared_a = shared_b")
+            .withColumn("edits", F.levenshtein("name_a", "name_b", edits)).where("edits >= 0"))
+    is_phone = F.col("shared_a.country") == ""
+    return near.groupBy("person_id_a", "person_id_b").agg(F.min("edits").alias("edits"), F.max(is_phone).alias("same_phone"), F.max(~is_phone).alias("same_postal_code"))
+
+
 def person_master(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Store one master record per human in person_master and every old id's master in person_master_map."""
     src = Sources.read(spark, root)
@@ -112,3 +151,8 @@ def duplicate_person_candidates(spark: SparkSession, root: str) -> DataFrame:
 def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Person records grouped transitively through shared e-mails or phones."""
     return build_person_identity_clusters(Sources.read(spark, root))
+
+
+def misspelt_person_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of persons with nearly equal names who share a phone number or a postal code."""
+    return build_misspelt_person_candidates(Sources.read(spark, root))
