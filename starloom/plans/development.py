@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from starloom.functions import title_key
+from starloom.operators.influence import influence
 from starloom.operators.revisions import latest_rows
 from starloom.plans.load import load_table, read_table, replace_table
 from starloom.plans.org import build_org_hierarchy_paths
@@ -144,6 +145,19 @@ def build_overdue_reviews(src: Sources, reviews: DataFrame) -> DataFrame:
             .select("business_entity_id", "manager_id", "last_review_date", F.datediff(F.lit(AS_OF), since).alias("days_waiting")))
 
 
+def build_reviewer_influence(reviews: DataFrame) -> DataFrame:
+    """Per person who reviewed or was reviewed: distinct reviewers, and how highly they are rated by people who are rated highly.
+
+    Reviews without a reviewer, and of oneself, do not count.  A reviewer's weight for a colleague is the mean rating given.
+    """
+    given = (reviews.where("reviewer_id is not null and reviewer_id != employee_id")
+             .groupBy("reviewer_id", "employee_id").agg(F.avg("rating").alias("rating")))
+    reviewers = given.groupBy("employee_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    scores = influence(given, "reviewer_id", "employee_id", "rating").withColumnRenamed("node", "business_entity_id")
+    return (scores.join(reviewers, F.col("business_entity_id") == F.col("employee_id"), "left")
+            .select("business_entity_id", F.coalesce("reviewers", F.lit(0)).cast("long").alias("reviewers"), "score"))
+
+
 def _load_fact(src: Sources, name: str, judged: DataFrame, columns: list[str], quarantine: str, build, warehouse_root: str | None) -> DataFrame:
     """Write the rows set aside and the fact, both from one stored judgement, and return the stored fact."""
     root = (warehouse_root or scratch_path(src.spark, "warehouse")).rstrip("/")
@@ -195,3 +209,8 @@ def overdue_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Current staff waiting for a review for more than a year at the end of 2014."""
     src = Sources.read(spark, root)
     return build_overdue_reviews(src, build_fact_performance_review(src))
+
+
+def reviewer_influence(spark: SparkSession, root: str) -> DataFrame:
+    """People whose work is rated highly by colleagues who are themselves rated highly."""
+    return build_reviewer_influence(build_fact_performance_review(Sources.read(spark, root)))
