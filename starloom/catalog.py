@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans import (
     approx,
     baskets,
+    customer_periods,
     customers,
     development,
     dimensions,
@@ -16,13 +17,16 @@ from starloom.plans import (
     hr,
     identity,
     incremental,
+    level_shifts,
     load,
     models,
     org,
     products,
     quality,
+    quotas,
     reports,
     sales,
+    stays,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -42,13 +46,18 @@ def jobs() -> dict[str, Job]:
                "warehouse_foreign_key_check", "warehouse_string_width_check", "warehouse_load_history"],
         development: ["fact_training_attendance", "fact_performance_review", "training_participation",
                       "performance_review_summary", "reviewer_calibration", "rating_change_after_training",
-                      "overdue_reviews"],
+                      "overdue_reviews", "reviewer_influence"],
         quality: ["ingest_sources", "source_key_check", "source_orphan_check"],
         hr: ["headcount_demographics", "age_band_headcount", "headcount_by_hire_year",
              "leave_balance_by_department", "employee_tenure_stats", "department_transfers",
              "headcount_month_end", "employee_department_scd2", "employee_turnover_by_year"],
         org: ["org_hierarchy_paths", "team_headcount_rollup", "team_sales_rollup"],
-        identity: ["duplicate_person_candidates", "person_identity_clusters", "person_master"],
+        identity: ["duplicate_person_candidates", "person_identity_clusters", "person_master",
+                   "misspelt_person_candidates"],
+        stays: ["colleague_overlap", "department_retention_curve"],
+        quotas: ["quota_history_as_known"],
+        customer_periods: ["customers_by_period"],
+        level_shifts: ["sales_level_shifts"],
         sales: ["sales_by_territory_month", "running_sales_by_salesperson", "sales_yoy_growth",
                 "salesperson_leaderboard", "salesperson_commission", "late_shipments",
                 "order_total_reconciliation", "quota_attainment", "salesperson_annual_review",
