@@ -127,6 +127,8 @@ def build_misspelt_person_candidates(src: Sources, edits: int = 2, head: int = 1
               .select(F.col("business_entity_id").alias("id"), F.struct(F.concat(F.lit("in "), "country_code").alias("country"), F.col("postal_code").alias("value")).alias("shared"))
               .join(names.select("id", "name"), "id").select("id", "name", "shared"))
     known = phones.unionByName(postal).distinct()
+    several = known.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shared")  # most phone numbers are one person's
+    known = known.join(several, "shared")
     keyed = known.withColumn("left_over", F.explode(_shortened(F.col("name"), edits, head))).withColumn("key", F.xxhash64("shared", "left_over")).drop("left_over")
     a, b = (keyed.select(F.col("id").alias(f"person_id_{x}"), F.col("name").alias(f"name_{x}"), F.col("shared").alias(f"shared_{x}"), "key") for x in "ab")
     near = (a.join(b, "key").where("person_id_a < person_id_b and shared_a = shared_b")
