@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans import (
     approx,
     baskets,
+    cube,
     customer_periods,
     customers,
     development,
@@ -22,10 +23,12 @@ from starloom.plans import (
     models,
     org,
     products,
+    profile,
     quality,
     quotas,
     reports,
     sales,
+    sequences,
     stays,
 )
 
@@ -57,6 +60,9 @@ def jobs() -> dict[str, Job]:
         stays: ["colleague_overlap", "department_retention_curve"],
         quotas: ["quota_history_as_known"],
         customer_periods: ["customers_by_period"],
+        sequences: ["purchase_sequences"],
+        cube: ["internet_sales_cube"],
+        profile: ["employee_profile"],
         level_shifts: ["sales_level_shifts"],
         sales: ["sales_by_territory_month", "running_sales_by_salesperson", "sales_yoy_growth",
                 "salesperson_leaderboard", "salesperson_commission", "late_shipments",
