@@ -6,78 +6,102 @@ sequence of its own and equal lengths form a bucket: no sequence crosses documen
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.words import pieces, ranges
 
-_MOST_KNOWN = 1_000_000
+_WINDOW = 2 << 20
+_BREAK = "\x01"  # between words; texts that hold it themselves are encoded plainly
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
 class WordEncoder:
-    """Token ids of many texts, encoding each distinct word once.
+    """Token ids of many texts, encoding each distinct word of a slice of texts once.
 
-    For tokenizers that drop white space and never join what it separates.  Words are remembered between calls;
-    the memory is emptied when it holds ``_MOST_KNOWN`` words.
+    For tokenizers that drop white space, lower-case, and mark the ends of words.  Pieces are joined with a space in
+    the place of that mark, so one call encodes all words.  Texts that name special tokens are encoded plainly, and so
+    is everything if the tokenizer is of another kind.
     """
 
     def __init__(self, definition: str):
+        self.definition = definition
+        model = json.loads(definition)
+        self.special = [t["content"] for t in model["added_tokens"]]
+        self.fast = None
+        if model["model"].get("end_of_word_suffix") == "</w>" and "Lowercase" in json.dumps(model["normalizer"]):
+            from tiktoken import Encoding
+
+            plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves; the others follow from 256 on
+            letters = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+            tokens = {bytes(letters[c] for c in name.removesuffix("</w>")) + b" " * name.endswith("</w>"): i
+                      for name, i in model["model"]["vocab"].items() if name not in self.special}
+            # A word's last letter takes its mark before anything else is joined.
+            order = sorted(tokens, key=lambda t: (len(t) != 2 or t[-1:] != b" ", tokens[t]))
+            self.ids = np.array([tokens[t] for t in order], dtype=np.uint32)
+            self.end = order.index(_BREAK.encode() + b" ")
+            self.fast = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks={t: k for k, t in enumerate(order)}, special_tokens={})
+
+    def _plain(self, text: str) -> np.ndarray:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, int] = {}
-        self.lengths = np.zeros(1 << 16, dtype=np.int32)
-        self.starts = np.zeros(1 << 16, dtype=np.int64)
-        self.ids = np.zeros(1 << 18, dtype=np.uint32)
-        self.used = 0
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype=np.uint32)
-        lengths = np.bincount(np.array([w for w in encoded.word_ids], dtype=np.int64), minlength=len(words)) if len(ids) else np.zeros(len(words), np.int64)
-        at = len(self.known)
-        while len(self.lengths) < at + len(words):
-            self.lengths, self.starts = (np.concatenate([x, np.zeros_like(x)]) for x in (self.lengths, self.starts))
-        while len(self.ids) < self.used + len(ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used:self.used + len(ids)] = ids
-        self.lengths[at:at + len(words)] = lengths
-        self.starts[at:at + len(words)] = self.used + np.cumsum(lengths) - lengths
-        self.used += len(ids)
-        self.known.update(zip(words, range(at, at + len(words))))
+        return np.array(Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    def _spaced(self, words: pa.Array, split: bool) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each); ``split`` tells if they still have to be cut into pieces."""
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array([0, len(words)], pa.int64()), words), f" {_BREAK} ")
+        text = unicodedata.normalize("NFC", f"{joined[0].as_py()} {_BREAK} " if len(words) else "")
+        text = text.lower() if "\u03a3" not in text else "".join(c.lower() for c in text)  # a final sigma is like any other
+        ranks = np.array(self.fast.encode_ordinary(" ".join([*_PIECES.findall(text), ""]) if split else text), dtype=np.int32)
+        breaks = np.flatnonzero(ranks == self.end)
+        return self.ids[np.delete(ranks, breaks)], np.diff(breaks, prepend=-1) - 1
+
+    def _texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, number of ids of each)."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        # Nearly all words are letters and perhaps a mark after them, which is a piece of its own.  Lower case turns one letter into two characters.
+        words = pc.replace_substring_regex(coded.dictionary, r"^(\pL+)([.,;:!?]+)$", r"\1 \2")
+        plain = pc.and_not(pc.match_substring_regex(words, r"^\pL+( [.,;:!?]+)?$"), pc.match_substring(words, "\u0130"))
+        groups = [self._spaced(words.filter(plain), False), self._spaced(coded.dictionary.filter(pc.invert(plain)), True)]
+        flat, lengths = (np.concatenate(x) for x in zip(*groups))
+        place = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        index = place[coded.indices.to_numpy()]
+        bounds = np.cumsum(np.concatenate([[0], lengths[index]]))[np.cumsum(np.concatenate([[0], pc.list_value_length(split).to_numpy()]))]
+        return flat[ranges((np.cumsum(lengths) - lengths)[index], lengths[index])], np.diff(bounds)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, each text's followed by ``end_id``, and the number of ids of each text."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-        # A last full stop or comma after a letter is a token of its own, so words are known without it.
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        marks = [w[-1:] if w[-1:] in (".", ",") and w[-2:-1].isascii() and w[-2:-1].isalpha() else "" for w in words]
-        cores = [w[:-1] if m else w for w, m in zip(words, marks)]
-        new = [w for w in dict.fromkeys([*cores, ".", ","]) if w not in self.known]
-        if len(self.known) + len(new) > _MOST_KNOWN and self.known:
-            self.known, self.used = {}, 0
-            new = list(dict.fromkeys([*cores, ".", ","]))
-        if new:
-            self._learn(new)
-        core = np.array([self.known[w] for w in cores], dtype=np.int64)
-        mark = {"": -1, ".": self.known["."], ",": self.known[","]}
-        last = np.array([mark[m] for m in marks], dtype=np.int64)
-        index = coded.indices.to_numpy()
-        # Every word is two runs of known ids: the core and the mark.
-        runs = np.stack([core, last], axis=1)[index].ravel() if len(index) else np.zeros(0, np.int64)
-        lengths = np.where(runs < 0, 0, self.lengths[runs]).astype(np.int64)
-        flat = self.ids[ranges(self.starts[runs], lengths)]
-        sums = np.concatenate([[0], np.cumsum(lengths)])
-        bounds = sums[2 * (np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]))]
-        return np.insert(flat, bounds[1:], np.uint32(end_id)), np.diff(bounds) + 1
+        texts = pc.fill_null(texts, "")
+        plainly = np.ones(len(texts), dtype=bool)
+        if self.fast:
+            plainly = np.logical_or.reduce([pc.match_substring(texts, s).to_numpy(zero_copy_only=False) for s in [_BREAK, *self.special]])
+        if not plainly.any() and texts.nbytes <= 2 * _WINDOW:
+            flat, counts = self._texts(texts)
+        else:
+            parts = [self._plain(t.as_py()) if plain else np.concatenate([self._texts(w)[0] for w in windows(t.as_py())])
+                     for t, plain in zip(texts, plainly)]
+            flat, counts = np.concatenate(parts), np.array([len(p) for p in parts])
+        return np.insert(flat, np.cumsum(counts), np.uint32(end_id)), counts + 1
+
+
+def windows(text: str) -> Iterator[pa.Array]:
+    """A text in parts of about ``_WINDOW`` characters, cut at spaces."""
+    at = 0
+    while at < len(text) or at == 0:
+        end = text.find(" ", at + _WINDOW)
+        end = end if end >= 0 else len(text) + 1
+        yield pa.array([text[at:end]])
+        at = end
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -91,13 +115,12 @@ _encoders: dict[int, WordEncoder] = {}
 
 def _cut(definition, end_id: int, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = hash(definition.value)
         if key not in _encoders:  # one for the life of the worker process
             _encoders.clear()
             _encoders[key] = WordEncoder(definition.value)
         for batch in batches:
-            for at, texts in pieces(batch.column(1), 4 << 20):  # large slices share more words
+            for at, texts in pieces(batch.column(1), _WINDOW):  # large slices share more words
                 ids, counts = _encoders[key].encode(texts, end_id)
                 lengths = [binary_lengths(int(n), longest) for n in counts]
                 row = np.repeat(np.arange(len(texts)), [len(x) for x in lengths])
@@ -120,7 +143,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, longest: int = 4096, en
 
     ``ids`` holds the piece's token ids as little-endian 32-bit numbers, ``start`` the number of the document's ids before
     it.  ``length`` is a power of two up to ``longest`` and names the bucket.  Each piece fills the sequence ``sequence_id``, from offset 0.
-    ``vocabulary`` is the file of a tokenizer that drops white space; by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
+    ``vocabulary`` is the definition file of a tokenizer; by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
     A null or empty text is the end id alone.  Repeated rows are packed each for itself.
     """
     if longest < 1 or longest & (longest - 1):

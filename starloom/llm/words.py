@@ -21,7 +21,7 @@ _STEP = 0x9E3779B97F4A7C15
 _UNSTEP = pow(_STEP, -1, 1 << 64)
 _LETTER = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LETTER[65:91] = _LETTER[97:123]
-_powers: dict[int, np.ndarray] = {}
+_HASHED = 1 << 20  # bytes hashed at a time
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -35,11 +35,29 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(n, base, dtype=np.uint64)
-        steps[:1] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:n]
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_POWERS = {base: _power(base, _HASHED) for base in (_STEP, _UNSTEP)}
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each word, from sums over windows of bytes that end with a word."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        low = starts[at]
+        after = max(at + 1, int(np.searchsorted(ends, low + _HASHED, "left")))
+        size = int(ends[after - 1] - low)
+        step, unstep = (_POWERS[b][:size] if size <= _HASHED else _power(b, size) for b in (_STEP, _UNSTEP))
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(_LETTER[data[low:low + size]] * step, out=sums[1:])
+        own = slice(at, after)
+        hashes[own] = mix((sums[ends[own] - low] - sums[starts[own] - low]) * unstep[starts[own] - low])
+        at = after
+    return hashes
 
 
 @dataclass
@@ -84,10 +102,7 @@ def scan(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
     edge[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(_LETTER[data] * _power(_STEP, size), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_UNSTEP, size + 1)[starts])
-    return Words(np.searchsorted(starts, bounds), starts, ends, hashes, data)
+    return Words(np.searchsorted(starts, bounds), starts, ends, _hashes(data, starts, ends), data)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -4,10 +4,13 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,7 +51,6 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(docs, longest=64).collect()
     assert len({r.sequence_id for r in rows}) == len(rows)
     assert all(r.length & (r.length - 1) == 0 and r.length <= 64 and r.offset == 0 for r in rows)
@@ -63,6 +65,40 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_word_encoding_equals_the_tokenizer():
+    """Odd words are made up for the test: special tokens, letters that grow in lower case, joined marks, unusual spaces."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["", "  ", "<|endoftext|> x", "a<|startoftext|>b <|ENDOFTEXT|>", "don't 12ab é́ É İ ǅ ﬁ ΑΣ ΟΔΟΣ.", " x　y z\x1f 'LL it'S", "\x01 a", "e ́a end.", "½ Ⅻ १२ a,b c;; 😀😀 漢字",
+             " ".join(words(300, 5)) + ", " + " ".join(words(300, 6))]
+    encoder = packing.WordEncoder(open(path, encoding="utf-8").read())
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    for group in [[t] for t in texts] + [texts, [t for t in texts if "<|" not in t and "\x01" not in t]]:
+        flat, counts = encoder.encode(pa.array(group, pa.string()), 2)
+        assert flat.tolist() == [i for t in group for i in want[texts.index(t)]] and counts.sum() == len(flat)
+
+
+def test_a_very_long_text_takes_bounded_memory():
+    """One text of 50 MB is packed, and its words hashed, in a process of at most 1,500 MB."""
+    code = """
+import os, resource, sys
+import pyarrow as pa
+from starloom.llm import packing, words
+text = pa.array([" ".join(f"word{k % 7919} and{k % 104729}" for k in range(3_000_000))])
+assert 48e6 < text.nbytes
+encoder = packing.WordEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+flat, counts = encoder.encode(text, 2)
+assert counts[0] == len(flat) > 6e6
+assert len(words.scan(text).hashes) == 6_000_000
+print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1000)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    used = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True).stdout
+    assert int(used) < 1500
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 65, 1000])
 def test_binary_lengths(n):
     lengths = packing.binary_lengths(n, 64)
