@@ -6,6 +6,8 @@ Each stage is a function (spark, docs, folder of the source tables) -> DataFrame
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,17 @@ from starloom.llm import language, mixing, near_duplicates, packing
 from starloom.session import scratch_path
 
 
+def _set_aside(docs: DataFrame, name: str, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage(docs)``, where a column of docs called ``name`` has another name meanwhile, as the stage uses this one itself."""
+    own = next((c for c in docs.columns if c.lower() == name), None)
+    if own is None:
+        return stage(docs)
+    other = name
+    while other in {c.lower() for c in docs.columns}:
+        other += "_"
+    return stage(docs.withColumnRenamed(own, other)).withColumnRenamed(other, own)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told; those without any letter go.
 
@@ -22,8 +35,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = language.train(docs)
     if model is None:
         return docs.where(language.has_letter(F.col("text")))
-    judged = language.identify(docs, model)
-    return judged.where(F.col("language.lang") != language.UNDETERMINED).select(*docs.columns)
+
+    def known(rows: DataFrame) -> DataFrame:
+        return language.identify(rows, model).where(F.col("language.lang") != language.UNDETERMINED).select(*rows.columns)
+
+    return _set_aside(docs, "language", known)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,8 +49,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select(*docs.columns)
+    def repeated(rows: DataFrame) -> DataFrame:
+        mixed = mixing.mix_sources(rows)
+        return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select(*rows.columns)
+
+    return _set_aside(docs, "mix", repeated)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -125,7 +125,7 @@ def embedding_groups(embeddings: DataFrame, least: float = 0.98, identity: str =
     without a label, are linked with nothing; so are vectors of different length.
     """
     shared_dir(embeddings.sparkSession)
-    source = embeddings.select(F.col(identity).alias("id"), F.col(label).alias("label"), F.xxhash64(label).alias("label_hash"), F.col(vector).alias("vector"))
+    source = embeddings.select(F.col(identity).alias("id"), F.col(label).alias("label"), F.xxhash64(label, F.size(vector)).alias("label_hash"), F.col(vector).alias("vector"))
     kind = source.schema["id"].dataType.simpleString()
     hashed = (source.mapInArrow(_hashed, f"id {kind}, label_hash long, unit binary, cells array<long>")
               .withColumn("same", F.when(F.col("unit").isNotNull(), F.md5(F.concat("unit", F.col("label_hash").cast("string").cast("binary")))))

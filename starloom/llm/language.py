@@ -114,18 +114,19 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 400) -> LanguageModel | None:
-    """Learn from about ``rows_per_language`` whole texts of each language, chosen by hash; null if no row has text and label.
+    """Learn from about ``rows_per_language`` different whole texts of each language, chosen by hash; null if no row has text and label.
 
     The sample bounds what the driver holds: 16 KB a row.  Rows whose text or language is null or whose text has no letter are left out.
     """
     usable = labelled.select(F.lower(F.col(text)).alias("text"), F.col(lang).alias("lang")).where("lang is not null").where(has_letter(F.col("text")))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy(F.col(lang).alias("lang")).count().collect() if r["lang"] is not None}
+    texts = labelled.groupBy(F.col(lang).alias("lang")).agg(F.approx_count_distinct(F.xxhash64(text)).alias("texts")).where("lang is not null")
+    counts = {r["lang"]: max(r["texts"], 1) for r in texts.collect()}
     if not counts:
         return None
     most = F.create_map(*(F.lit(x) for k, v in counts.items() for x in (k, min(1.0, rows_per_language / v))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     features = F.arrow_udf(_frequencies, "binary")
-    rows = usable.where(draw < most[F.col("lang")]).select("lang", features("text").alias("f")).collect()
+    rows = usable.where(draw < most[F.col("lang")]).dropDuplicates(["lang", "text"]).select("lang", features("text").alias("f")).collect()
     by: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["lang"], bytes(r["f"]))):
         by.setdefault(r["lang"], []).append(np.frombuffer(r["f"], dtype=np.float32))

@@ -37,7 +37,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     n = len(found.hashes)
     runs = np.zeros(n, dtype=np.uint64)
     for k in range(words):
-        runs[:n - k] += found.hashes[k:] * np.uint64(pow(0xD1342543DE82EF95, k + 1, 1 << 64))
+        runs[:max(n - k, 0)] += found.hashes[k:] * np.uint64(pow(0xD1342543DE82EF95, k + 1, 1 << 64))
     runs = mix(runs)
     for start, end in zip(found.first, found.first[1:]):
         if end - start >= words:

@@ -93,11 +93,17 @@ class MetricTree:
         return list(zip(best_scores, best_ids))
 
 
+#: Below this squared length, products of two vectors fit into 64 bits.
+_LARGEST = 2.0**62
+
+
 def _whole_numbers(scale: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, matrix in matrices(batch["vector"]):
                 whole = np.floor(matrix * scale)
+                fits = (whole**2).sum(axis=1) < _LARGEST
+                rows, whole = rows[fits], whole[fits]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(pa.array(rows)), pa.array(np.full(len(rows), matrix.shape[1])), pa.array((whole**2).sum(axis=1)),
                      pa.array([v.tobytes() for v in whole], pa.binary())], names=["id", "dimensions", "squared", "whole"])
@@ -121,7 +127,7 @@ def top_matches(embeddings: DataFrame, queries: DataFrame, k: int = 5, scale: fl
     """query_id, rank, vec_id, score: each query's k highest inner products over all of ``embeddings``.
 
     Components x count as floor(scale * x).  Ties go to the smaller id.  A query's own id is never a match.  Vectors that are null or hold
-    null or non-finite components take no part, nor do rows with a null id; only vectors of the query's length are compared.
+    null or non-finite components take no part, nor do those too long for scores in 64 bits, or rows with a null id; only vectors of the query's length are compared.
     The rows are dealt to trees of about ``tree_rows``, and each block of ``query_rows`` queries searches every tree.
     """
     shared_dir(embeddings.sparkSession)

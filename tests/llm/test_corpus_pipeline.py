@@ -28,3 +28,12 @@ def test_near_duplicates_go_from_a_similarity_of_four_fifths(spark):
 def test_documents_without_language_labels_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_columns_named_like_those_of_a_stage_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some words", "en", "a", "own", "mine", "other"), (2, "more words here", "en", "a", "own", "mine", "other")],
+                                 "doc_id long, text string, lang string, source string, Language string, mix string, mix_ string")
+    for _, stage in STAGES[:-1]:
+        result = stage(spark, docs, "")
+        assert result.columns == docs.columns
+        assert {tuple(r)[4:] for r in result.collect()} == {("own", "mine", "other")}

@@ -94,3 +94,14 @@ def test_url_rules(spark):
     assert sorted((r.url or "", tuple(r.judged)) for r in got.collect()) == sorted([(u or "", v) for u, v in wanted.items()] * 2)
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
     assert {r.judged.verdict for r in url_rules.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_vectors_of_different_length_are_never_linked(spark):
+    data = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0, 0.0], 1), (3, [2.0, 0.0], 1)]
+    got = embedding_duplicates.embedding_groups(spark.createDataFrame(data, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(g.vec_id, g.n_links, g.component_id) for g in got} == {(1, 1, 1), (2, 0, 2), (3, 1, 1)}
+
+
+def test_vectors_too_long_for_scores_take_no_part(spark):
+    data = spark.createDataFrame([(1, [1e20, 0.0]), (2, [1.0, 0.0]), (3, [-1e30, 1.0]), (4, [2.0, 1.0])], "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, vector_search.top_matches(data, data).collect())) == [(2, 1, 4, 131072), (4, 1, 2, 131072)]
