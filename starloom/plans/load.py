@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 from starloom.operators.checks import orphan_summary, primary_key_summary, union_all, width_violations
 from starloom.plans import dimensions, facts
 from starloom.plans.facts import Dimensions
-from starloom.plans.specs import DIMENSION_NAMES, FACT_NAMES, TABLES, conform
+from starloom.plans.specs import DIMENSION_NAMES, FACT_NAMES, TABLES, TableSpec, conform
 from starloom.session import publish, scratch_path
 from starloom.sources import Sources
 
@@ -119,9 +119,13 @@ def build_tables(src: Sources) -> dict[str, DataFrame]:
     return tables
 
 
-def stage_tables(src: Sources, staging_root: str, cluster: bool = True) -> dict[str, DataFrame]:
+def stage_tables(src: Sources, staging_root: str, cluster: bool = True,
+                 fact_columns: Callable[[TableSpec], Iterable[str]] | None = None) -> dict[str, DataFrame]:
     """Write every table once under ``staging_root`` and read it back.
 
+    ``fact_columns`` names the columns of a fact that are wanted, so that the others are never computed; by default all.
+    A fact without any is left out.
+
     Dimensions are staged first; facts are built from the staged dimension
     rows, so each dimension is computed a single time.  Rows are sorted by the
     table's key within each partition (no shuffle) when ``cluster`` is set,
@@ -137,12 +141,17 @@ def stage_tables(src: Sources, staging_root: str, cluster: bool = True) -> dict[
             if cluster:
                 rows = rows.sortWithinPartitions(*TABLES[name].key)
             rows.write.mode("overwrite").parquet(path)
-            staged[name] = spark.read.schema(TABLES[name].schema).parquet(path)
+            staged[name] = spark.read.schema(StructType([f for f in TABLES[name].schema if f.name in rows.columns])).parquet(path)
         return task
 
+    def fact(name: str) -> DataFrame:
+        rows = facts.BUILDERS[name](d)
+        return rows.select(*dict.fromkeys(fact_columns(TABLES[name]))) if fact_columns else rows
+
     _run_all(stage(name, lambda name=name: dimensions.BUILDERS[name](src)) for name in DIMENSION_NAMES)
     d = Dimensions(src, frames=dict(staged))
-    _run_all(stage(name, lambda name=name: facts.BUILDERS[name](d)) for name in FACT_NAMES)
+    wanted = [name for name in FACT_NAMES if fact_columns is None or list(fact_columns(TABLES[name]))]
+    _run_all(stage(name, lambda name=name: fact(name)) for name in wanted)
     return staged
 
 
@@ -267,16 +276,17 @@ def warehouse_load_history(spark: SparkSession, root: str) -> DataFrame:
     return record_load(spark, root, warehouse_root)
 
 
-def _report(spark: SparkSession, root: str, warehouse_root: str | None, report: Callable[[Mapping[str, DataFrame]], DataFrame]) -> DataFrame:
+def _report(spark: SparkSession, root: str, warehouse_root: str | None, report: Callable[[Mapping[str, DataFrame]], DataFrame],
+            fact_columns: Callable[[TableSpec], Iterable[str]]) -> DataFrame:
     """``report`` on the tables stored under ``warehouse_root`` (those never loaded are created empty), or,
-    without one, on tables built from the sources for this check and removed after it.  A report has one row per table, reference or column."""
+    without one, on tables built from the sources for this check, with only those ``fact_columns`` that it reads, and removed after it.  A report has one row per table, reference or column."""
     if warehouse_root:
         for name in TABLE_ORDER:
             create_table(spark, warehouse_root, name)
         return report({name: read_table(spark, warehouse_root, name) for name in TABLE_ORDER})
     staging = scratch_path(spark, "staged-warehouse")
     try:
-        found = report(stage_tables(Sources.read(spark, root), staging, cluster=False))
+        found = report(stage_tables(Sources.read(spark, root), staging, cluster=False, fact_columns=fact_columns))
         return spark.createDataFrame(found.collect(), found.schema)
     finally:
         _remove_own_folder(spark, staging)
@@ -284,17 +294,17 @@ def _report(spark: SparkSession, root: str, warehouse_root: str | None, report:
 
 def warehouse_primary_key_check(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Null key parts and repeated keys of all fourteen warehouse tables."""
-    return _report(spark, root, warehouse_root, primary_key_report)
+    return _report(spark, root, warehouse_root, primary_key_report, lambda spec: spec.key)
 
 
 def warehouse_foreign_key_check(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Orphan rows of every declared fact-to-dimension reference."""
-    return _report(spark, root, warehouse_root, foreign_key_report)
+    return _report(spark, root, warehouse_root, foreign_key_report, lambda spec: [c for ref in spec.references for c in ref.columns])
 
 
 def warehouse_string_width_check(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Text values longer than their declared width, per warehouse column."""
-    return _report(spark, root, warehouse_root, string_width_report)
+    return _report(spark, root, warehouse_root, string_width_report, lambda spec: [c for c, _ in spec.widths])
 
 
 def load_table(df: DataFrame, spec_name: str, path: str, mode: str = "overwrite",
