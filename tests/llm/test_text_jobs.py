@@ -152,6 +152,25 @@ def test_mixing_meets_its_targets(spark, docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_documents_are_mixed_as_often_as_they_should_be(spark):
+    """Each of 600 sources repeats one draw over the same 25 documents; every second source is to give three times as much."""
+    liked = [1, 2, 4, 8, 16]
+    rows = [(s * 25 + k, " ".join(["w"] * (4 + k // 5)), f"{s:03}", float(liked[k % 5]), 1, 2, 3) for s in range(600) for k in range(25)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double, step int, copies int, _size int")
+    mixed = mixing.mix_sources(frame, weights=(3, 1), preference="liked")
+    assert mixed.columns == [*frame.columns, "mix"] and mixed.first().copies == 2
+    found = defaultdict(list)
+    for m in mixed.select("doc_id", "source", "liked", "mix.*").collect():
+        found[int(m.source) % 2, m.liked].append((m.copies, m.expected))
+    for half in (0, 1):
+        times = [found[half, float(x)][0][1] for x in liked]
+        assert all(b == pytest.approx(min(3, 2 * a)) for a, b in zip(times, times[1:])) and times[0] < times[-1]
+        for x, expected in zip(liked, times):
+            copies = [c for c, _ in found[half, float(x)]]
+            assert set(copies) <= {math.floor(expected), math.ceil(expected)}
+            assert sum(copies) / len(copies) == pytest.approx(expected, abs=0.06)
+
+
 def test_shards_hold_near_equal_bytes(spark, docs, empty):
     r = random.Random(6)
     rows = [(k, "x" * r.randrange(100) + str(k // 2), r.choice(["en", "de"]), r.choice("abc")) for k in range(4000)]
