@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import WIDE4
-from starloom.session import scratch_path
+from starloom.session import remove_own_folder, scratch_path
 
 _BUCKETS = 256
 
@@ -121,13 +121,16 @@ def balance(items: DataFrame, owners: DataFrame) -> DataFrame:
     """
     spark = items.sparkSession
     folder = scratch_path(spark, "balance")
-    owners = _stored(owners.select("owner"), folder)
-    held = _stored(items.select("item", F.col("weight").cast(WIDE4).alias("weight"), "own", F.col("own").alias("at")), folder)
-    loads, turn = _loads(held, owners, folder), 0
-    while (trades := _trades(loads, turn)) is not None:
-        held = _stored(_moved(held, _given(held, trades)), folder)
-        loads, turn = _loads(held, owners, folder), turn + 1
-    while (moves := _returns(held, loads)) is not None:
-        held = _stored(_moved(held, moves), folder)
-        loads = _loads(held, owners, folder)
-    return held
+    try:
+        owners = _stored(owners.select("owner"), folder)
+        held = _stored(items.select("item", F.col("weight").cast(WIDE4).alias("weight"), "own", F.col("own").alias("at")), folder)
+        loads, turn = _loads(held, owners, folder), 0
+        while (trades := _trades(loads, turn)) is not None:
+            held = _stored(_moved(held, _given(held, trades)), folder)
+            loads, turn = _loads(held, owners, folder), turn + 1
+        while (moves := _returns(held, loads)) is not None:
+            held = _stored(_moved(held, moves), folder)
+            loads = _loads(held, owners, folder)
+        return held.checkpoint()
+    finally:
+        remove_own_folder(spark, folder)

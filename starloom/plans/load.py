@@ -21,7 +21,7 @@ from starloom.operators.checks import orphan_summary, primary_key_summary, union
 from starloom.plans import dimensions, facts
 from starloom.plans.facts import Dimensions
 from starloom.plans.specs import DIMENSION_NAMES, FACT_NAMES, TABLES, TableSpec, conform
-from starloom.session import publish, scratch_path
+from starloom.session import publish, remove_own_folder, scratch_path
 from starloom.sources import Sources
 
 TABLE_ORDER = DIMENSION_NAMES + FACT_NAMES
@@ -42,13 +42,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging), never a given path."""
-    p, fs = _hadoop_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def table_path(warehouse_root: str, name: str) -> str:
     """Folder of one warehouse table under the warehouse root."""
     return f"{warehouse_root.rstrip('/')}/{name}"
@@ -76,7 +69,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(staged)
         publish(df.sparkSession, staged, path)
     finally:
-        _remove_own_folder(df.sparkSession, staged)
+        remove_own_folder(df.sparkSession, staged)
     return df.sparkSession.read.parquet(path)
 
 
@@ -248,7 +241,7 @@ def load_run(spark: SparkSession, source_root: str, warehouse_root: str | None =
             if name not in failing:
                 publish(spark, f"{staging_root}/{name}", table_path(warehouse_root, name))
     finally:
-        _remove_own_folder(spark, staging_root)
+        remove_own_folder(spark, staging_root)
     results = [(name, rows[name], name not in failing, failing.get(name, [])) for name in TABLE_ORDER]
     return spark.createDataFrame(results, "table_name string, row_count bigint, written boolean, failing_checks array<string>")
 
@@ -289,7 +282,7 @@ def _report(spark: SparkSession, root: str, warehouse_root: str | None, report:
         found = report(stage_tables(Sources.read(spark, root), staging, cluster=False, fact_columns=fact_columns))
         return spark.createDataFrame(found.collect(), found.schema)
     finally:
-        _remove_own_folder(spark, staging)
+        remove_own_folder(spark, staging)
 
 
 def warehouse_primary_key_check(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
@@ -347,7 +340,7 @@ def load_table(df: DataFrame, spec_name: str, path: str, mode: str = "overwrite"
         else:
             publish(spark, staging, path)
     finally:
-        _remove_own_folder(spark, staging)
+        remove_own_folder(spark, staging)
     return spark.createDataFrame([(spec_name, count)], "table_name string, row_count bigint")
 
 
