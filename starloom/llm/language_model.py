@@ -2,15 +2,18 @@
 
 Words and word pairs are known by 64-bit hashes.  Tasks reduce their texts to distinct pairs with counts, which are shuffled in
 sorted blocks by hash range.  Each range becomes a file of sorted hash arrays in the shared folder, so a lookup is a binary
-search in a mapped file and no worker loads the model.
+search in a mapped file and no worker loads the model.  A range is of bounded size and mapped only while it is searched, so memory
+does not grow with the corpus.
 """
 
 from __future__ import annotations
 
+import mmap
 import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ from starloom.session import scratch_path
 
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _WORDS_AT_ONCE = 2_000_000
+_RANGE_BYTES = 16 << 20  # of text whose pairs share a hash range
+_SCORED_BYTES = 4 << 20  # of text scored at once: every range is mapped once for them
 _PAIR = [("count", "u1")]
 _OFTEN = [("count", "f8")]  # of pairs seen _MANY times and more, which have a file of their own
 _MANY = 255
@@ -116,7 +121,7 @@ class SortedFile:
     path: str
     rows: int
     fields: list[tuple[str, str]]
-    _map: np.ndarray | None = field(default=None, repr=False)
+    _copy: BinaryIO | None = field(default=None, repr=False)
 
     @staticmethod
     def write(folder: str, fields: list[tuple[str, str]], keys: np.ndarray, *values: np.ndarray) -> SortedFile:
@@ -128,21 +133,28 @@ class SortedFile:
                 out.write(np.ascontiguousarray(column))
         return SortedFile(f"{folder}/{name}", len(keys), fields)
 
-    def column(self, k: int) -> np.ndarray:
-        """The hashes (0) or the k-th field, memory-mapped; from a store that cannot be mapped, through an unnamed local copy."""
-        if self._map is None:
-            system, path = _filesystem(self.path)
-            if isinstance(system, pyarrow.fs.LocalFileSystem):
-                self._map = np.memmap(path, np.uint8, "r")
-            else:
-                with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as source:
+    def columns(self) -> list[np.ndarray]:
+        """The hashes and each field, memory-mapped; from a store that cannot be mapped, through an unnamed local copy.
+
+        Every call maps anew: pages that were read count as the worker's memory until their mapping is dropped.
+        """
+        system, path = _filesystem(self.path)
+        if isinstance(system, pyarrow.fs.LocalFileSystem):
+            with open(path, "rb") as file:
+                data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        else:
+            if self._copy is None:
+                self._copy = tempfile.TemporaryFile()
+                with system.open_input_stream(path) as source:
                     while part := source.read(1 << 22):
-                        copy.write(part)
-                    copy.flush()
-                    self._map = np.memmap(copy, np.uint8, "r")
-        types = ["u8", *(t for _, t in self.fields)]
-        at = self.rows * sum(np.dtype(t).itemsize for t in types[:k])
-        return self._map[at:at + self.rows * np.dtype(types[k]).itemsize].view(types[k])
+                        self._copy.write(part)
+                self._copy.flush()
+            data = mmap.mmap(self._copy.fileno(), 0, access=mmap.ACCESS_READ)
+        found, at = [], 0
+        for t in ("u8", *(t for _, t in self.fields)):
+            found.append(np.frombuffer(data, dtype=t, count=self.rows, offset=at))
+            at += self.rows * np.dtype(t).itemsize
+        return found
 
 
 def _lookup(files: dict[int, SortedFile], shards: int, keys: np.ndarray, fields: int) -> list[np.ndarray]:
@@ -153,11 +165,12 @@ def _lookup(files: dict[int, SortedFile], shards: int, keys: np.ndarray, fields:
     for k, file in files.items():
         own = slice(cuts[k], cuts[k + 1])
         if file.rows and cuts[k] < cuts[k + 1]:
-            known = file.column(0)
+            known, *values = file.columns()
             at = np.minimum(np.searchsorted(known, distinct[own]), file.rows - 1)
             hit = known[at] == distinct[own]
             for n in range(fields):
-                found[n][own] = np.where(hit, file.column(n + 1)[at], 0)
+                found[n][own] = np.where(hit, values[n][at], 0)
+            del known, values
     return [f[back] for f in found]
 
 
@@ -242,10 +255,12 @@ class BigramModel:
         before, token, bounds = _tokens(texts)
         if not len(texts):
             return [np.zeros(0)] * 4
-        count, followed, _ = _lookup(self.words, self.shards, token, 3)
-        context, _, left = _lookup(self.words, self.shards, before, 3)
-        start = before == _START
-        context = np.where(start, self.texts, context)
+        count, followed, left = _lookup(self.words, self.shards, np.append(token, _START), 3)
+        previous = np.arange(-1, len(token) - 1)  # the predecessor's own place
+        previous[bounds[:-1]] = len(token)
+        count[-1] = self.texts
+        context, left = count[previous], left[previous]
+        count, followed = count[:-1], followed[:-1]
         pair = _pair(before, token)
         (together,) = _lookup(self.pairs, self.shards, pair, 1)
         many = np.flatnonzero(together == _MANY)
@@ -261,12 +276,13 @@ class BigramModel:
 def train(docs: DataFrame, text: str = "text") -> BigramModel:
     """Count all of ``docs``; a null text is an empty one.  The model's files stay in the folder of ``spark.checkpoint.dir``.
 
-    There are as many hash ranges as the input has partitions, so that a range is about as large as a partition.
+    There are at least as many hash ranges as the input has partitions, and more where those are large, so that a task can hold any range.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "bigrams")
     source = docs.select(F.col(text).alias("text"))
-    shards = max(1, source.rdd.getNumPartitions())
+    texts, size = source.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shards = max(1, source.rdd.getNumPartitions(), -(-size // _RANGE_BYTES))
     blocks = source.mapInArrow(_counted_pairs(shards), "shard int, blob binary").repartition(shards, "shard").sortWithinPartitions("shard")
     merged = blocks.mapInArrow(_merged_pairs(folder, shards), "shard int, blob binary, file_shard int, path string, frequent string, numbers array<long>").checkpoint()
     pair_files = merged.where("path is not null").select("file_shard", "path", "frequent", "numbers").collect()
@@ -281,7 +297,7 @@ def train(docs: DataFrame, text: str = "text") -> BigramModel:
     rest = (word_less[1] * followed[0] + word_less[2] * followed[1] + word_less[3] * (vocabulary - followed[0] - followed[1])) / distinct if distinct else 1.0
     files = lambda rows, fields: {r["file_shard"]: SortedFile(r["path"], r["numbers"][0], fields) for r in rows}
     frequent = {r["file_shard"]: SortedFile(r["frequent"], r["numbers"][5], _OFTEN) for r in pair_files}
-    return BigramModel(shards, files(pair_files, _PAIR), frequent, files(word_files, _WORD), docs.count(), tokens, vocabulary, distinct, less, word_less, float(rest))
+    return BigramModel(shards, files(pair_files, _PAIR), frequent, files(word_files, _WORD), texts, tokens, vocabulary, distinct, less, word_less, float(rest))
 
 
 def score(docs: DataFrame, model: BigramModel, identity: str = "doc_id", text: str = "text") -> DataFrame:
@@ -292,7 +308,7 @@ def score(docs: DataFrame, model: BigramModel, identity: str = "doc_id", text: s
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in pieces(batch.column(1)):
+            for at, texts in pieces(batch.column(1), _SCORED_BYTES):
                 tokens, known, plain, own = model.score(texts)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(plain), pa.array(own)],
                                                  names=["id", "n_tokens", "n_known", "base_score", "score"])

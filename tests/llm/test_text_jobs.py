@@ -8,6 +8,7 @@ import subprocess
 import sys
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -250,6 +251,20 @@ def test_bigram_model(spark, docs, empty):
     assert all(math.isfinite(r.score) for r in language_model.score(docs, untaught).collect())
 
 
+def test_bigram_model_takes_bounded_memory(spark, monkeypatch):
+    rows = [(k, " ".join(words(300, k))) for k in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    whole = language_model.train(frame)
+    monkeypatch.setattr(language_model, "_RANGE_BYTES", 4096)
+    parts = language_model.train(frame)
+    assert whole.shards == 1 and parts.shards == -(-sum(len(t) for _, t in rows) // 4096)
+    texts = pa.array([t for _, t in rows])
+    for one, other in zip(whole.score(texts), parts.score(texts)):
+        assert one == pytest.approx(other)
+    own = parts.pairs[min(parts.pairs)].path.rpartition("/")[0].removeprefix("file:")
+    assert own not in Path("/proc/self/maps").read_text()  # no range stays mapped
+
+
 def test_licenses_are_found_where_they_stand(spark, docs, empty):
     filler = " ".join(words(300, 8))
     changed = licenses.TEMPLATES["MIT"].replace("free of charge", "at no charge").replace("\"Software\"", "'Software'")
