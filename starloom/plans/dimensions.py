@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import day_name, full_name, money2, title_key, week_of_year_sunday
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import deal_alike, spread_join
 from starloom.operators.numbering import number_rows
 from starloom.operators.revisions import current_orders, distinct_lines, latest_quotas
 from starloom.plans.specs import TABLES, conform
@@ -147,8 +147,8 @@ def build_dim_product_sales(src: Sources) -> DataFrame:
     the dedup, the per-(order, product) sum and the join to the order headers
     all reuse that partitioning, so lines are shuffled a single time.
     """
-    lines = (distinct_lines(src.order_detail.repartition("sales_order_id"),
-                            ["sales_order_id", "product_id", "order_qty"])
+    lines, headers = deal_alike("sales_order_id", src.order_detail, src.order_header)
+    lines = (distinct_lines(lines, ["sales_order_id", "product_id", "order_qty"])
              .groupBy("sales_order_id", "product_id")
              .agg(F.sum("order_qty").cast("int").alias("order_qty")))
     subcategories = (src.product_subcategory.where(F.col("category_name").isNotNull())
@@ -158,7 +158,7 @@ def build_dim_product_sales(src: Sources) -> DataFrame:
     products = (src.product.select("product_id", F.col("name").alias("product_name"), "standard_cost",
                                    "list_price", "product_subcategory_id")
                 .join(subcategories, "product_subcategory_id"))
-    orders = current_orders(src.order_header, ["sales_order_id", "online_order_flag"])
+    orders = current_orders(headers, ["sales_order_id", "online_order_flag"])
     rows = lines.join(orders, "sales_order_id").join(products, "product_id")
     out = rows.withColumn("online_order_flag", F.col("online_order_flag").cast("int"))
     return conform(out, TABLES["dim_product_sales"])
