@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import WIDE4, line_amount, line_gross, safe_ratio, utc_date
+from starloom.operators.joins import deal_alike
 from starloom.operators.revisions import current_orders, distinct_lines
 from starloom.sources import Sources
 
@@ -74,9 +75,9 @@ def build_sales_pivot_category_year(src: Sources, years: list[int] = PIVOT_YEARS
     Lines are summed per (product, year) before the small product join; the
     pivot values are fixed so Spark needs no extra pass to discover them.
     """
-    lines = distinct_lines(src.order_detail.repartition("sales_order_id"),
-                           ["sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount"])
-    orders = current_orders(src.order_header, ["sales_order_id", "order_date"])
+    lines, headers = deal_alike("sales_order_id", src.order_detail, src.order_header)
+    lines = distinct_lines(lines, ["sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount"])
+    orders = current_orders(headers, ["sales_order_id", "order_date"])
     per_year = (lines.join(orders, "sales_order_id")
                 .groupBy("product_id", F.year(utc_date("order_date")).alias("order_year"))
                 .agg(F.sum(line_amount()).alias("amount")))
