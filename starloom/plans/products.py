@@ -18,8 +18,9 @@ def known_order_lines(src: Sources, columns: list[str]) -> DataFrame:
 
     Lines are dealt by order once, for both the removal of repeats and the join.
     """
-    lines = distinct_lines(src.order_detail.repartition("sales_order_id"), ["sales_order_id", *columns])
-    orders = src.order_header.select("sales_order_id").distinct()
+    lines, headers = deal_alike("sales_order_id", src.order_detail, src.order_header)
+    lines = distinct_lines(lines, ["sales_order_id", *columns])
+    orders = headers.select("sales_order_id").distinct()
     return lines.join(orders, "sales_order_id", "left_semi")
 
 
