@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import WIDE4, line_amount, utc_date
+from starloom.operators.joins import deal_alike
 from starloom.operators.revisions import current_orders, distinct_lines
 from starloom.plans.load import replace_table
 from starloom.session import scratch_path
@@ -24,12 +25,13 @@ def build_internet_sales_cube(src: Sources) -> DataFrame:
     order and member; after that an order is one row in every total, and only customers need a distinct count.
     """
     day = utc_date("order_date")
-    orders = (current_orders(src.order_header.select("sales_order_id", "revision_number", "online_order_flag", "customer_id", "territory_id", "order_date"))
+    lines, headers = deal_alike("sales_order_id", src.order_detail, src.order_header)
+    orders = (current_orders(headers.select("sales_order_id", "revision_number", "online_order_flag", "customer_id", "territory_id", "order_date"))
               .where("online_order_flag")
               .select("sales_order_id", "customer_id", "territory_id", F.year(day).alias("order_year"), F.quarter(day).alias("order_quarter"), F.month(day).alias("order_month")))
     products = (src.product.select("product_id", "product_subcategory_id")
                 .join(src.product_subcategory.where("category_name is not null").select("product_subcategory_id", F.col("category_name").alias("product_category")), "product_subcategory_id"))
-    lines = distinct_lines(src.order_detail, ["sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount"])
+    lines = distinct_lines(lines, ["sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount"])
     amounts = (lines.join(products, "product_id").groupBy("sales_order_id", *PRODUCT).agg(F.sum(line_amount()).cast(WIDE4).alias("revenue"))
                .join(orders, "sales_order_id"))
 
