@@ -35,3 +35,10 @@ def test_reports_without_the_repeats_equal_those_over_the_facts(spark):
             (reports.report_internet_sales_of, facts.build_fact_internet_sales(d), facts.build_fact_internet_sales(slim))]:
         rows = sorted(map(str, report(full).collect()))
         assert rows and rows == sorted(map(str, report(lean).collect()))
+
+
+def test_a_small_input_with_a_large_result_fills_several_tasks(spark):
+    many = spark.range(2000).select(F.lit(1).alias("k"), "id").coalesce(1)
+    few = spark.range(50).select(F.lit(1).alias("k"), F.col("id").alias("v")).coalesce(1)
+    joined = spread_join(many, few, "k", "id")
+    assert joined.select(F.spark_partition_id()).distinct().count() > 2 and joined.count() == 100_000
