@@ -11,6 +11,7 @@ from starloom.plans.hr import AS_OF
 from starloom.sources import Sources
 
 _BUCKET_DAYS = 365
+_DIGITS = 20  # binary digits of a day's number, from 1970 back or on
 
 
 def merged_stays(src: Sources, as_of: dt.date = AS_OF) -> DataFrame:
@@ -61,24 +62,68 @@ def _presence(people: DataFrame) -> DataFrame:
                           F.sum("came").over(upto).alias("came_upto"), F.coalesce(F.sum("left").over(before), F.lit(0)).alias("left_before"))
 
 
+def _apart(once: DataFrame, returners: DataFrame) -> DataFrame:
+    """(department_id, stays, apart): for stays of either table, how many people of the other one share no day with them.
+
+    Someone with one stretch misses a returner if it lies inside a gap of theirs, that is if it starts after the gap's
+    last day before and ends before its first day after.  A start is later than a day if, at the highest binary digit in which they
+    differ, it has the 1; so both meet at that digit's number, where running totals over days compare the ends.
+    """
+    def day(c: str) -> Column:
+        return F.col(c) + F.lit(1 << _DIGITS)
+
+    def at_digits(rows: DataFrame, start: str, digit: int) -> DataFrame:
+        """One row for each binary digit of ``start`` that equals ``digit``, with the number up to there that ends in 1."""
+        number = F.expr(f"shiftright({start}, place)")
+        return (rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_DIGITS + 1)))).where(number % 2 == digit)
+                .withColumn("number", number + (1 - digit)))
+
+    stretches = at_digits(once.select("department_id", "stays", "n", F.inline("stays")).select(
+        "department_id", "stays", "n", day("first").alias("start"), day("last").alias("day")), "start", 1)
+    edges = F.arrays_zip(F.concat(F.array(F.lit(-(1 << _DIGITS))), F.col("stays.last")).alias("left"),
+                         F.concat(F.col("stays.first"), F.array(F.lit(1 << _DIGITS))).alias("back"))
+    gaps = at_digits(returners.select("department_id", "stays", "n", F.inline(edges)).toDF("department_id", "stays", "n", "left", "back").select(
+        "department_id", "stays", "n", day("left").alias("start"), day("back").alias("day")), "start", 0)
+
+    place = ["department_id", "place", "number"]
+    zero = F.lit(0).cast("long")
+    per_day = (stretches.select(*place, "day", F.col("n").alias("inside"), zero.alias("around"))
+               .unionByName(gaps.select(*place, "day", zero.alias("inside"), F.col("n").alias("around")))
+               .groupBy(*place, "day").agg(F.sum("inside").alias("inside"), F.sum("around").alias("around")))
+    order = Window.partitionBy(*place).orderBy("day")
+    totals = per_day.select(*place, "day", F.sum("inside").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("inside"),
+                            F.sum("around").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("around"))
+
+    def missed(rows: DataFrame, total: str) -> DataFrame:
+        return rows.join(totals, [*place, "day"]).groupBy("department_id", "stays").agg(F.coalesce(F.sum(total), F.lit(0)).alias("apart"))
+
+    return missed(stretches, "around").unionByName(missed(gaps, "inside"))
+
+
 def _met_with_returners(people: DataFrame) -> DataFrame:
     """(department_id, stays, met): colleagues of everyone who left and came back, and how many such people the others met.
 
-    People with equal stretches are compared as one.  Stretches meet in buckets of a year, then by their exact days.
+    People with equal stretches are compared as one.  Only those who came back are compared in pairs, as they are few: their
+    stretches meet in buckets of a year, then by their exact days.  The others are counted by those they did not meet.
     """
     shapes = people.groupBy("department_id", "stays").agg(F.count(F.lit(1)).alias("n"))
+    once, returners = shapes.where(F.size("stays") == 1), shapes.where(F.size("stays") > 1)
 
-    def spread(rows: DataFrame, side: str) -> DataFrame:
-        stay = rows.select("department_id", F.col("stays").alias(f"{side}_stays"), F.col("n").alias(f"{side}_n"), F.explode("stays").alias(side))
+    def spread(side: str) -> DataFrame:
+        stay = returners.select("department_id", F.col("stays").alias(f"{side}_stays"), F.col("n").alias(f"{side}_n"), F.explode("stays").alias(side))
         years = F.sequence(F.floor(F.col(f"{side}.first") / _BUCKET_DAYS), F.floor(F.col(f"{side}.last") / _BUCKET_DAYS))
         return stay.withColumn("bucket", F.explode(years))
 
-    pairs = (spread(shapes.where(F.size("stays") > 1), "a").join(spread(shapes, "b"), ["department_id", "bucket"])
-             .where("a.first <= b.last and b.first <= a.last")
-             .select("department_id", "a_stays", "a_n", "b_stays", "b_n").distinct())
-    returners = pairs.groupBy("department_id", F.col("a_stays").alias("stays")).agg((F.sum("b_n") - 1).alias("met"))
-    others = pairs.where(F.size("b_stays") == 1).groupBy("department_id", F.col("b_stays").alias("stays")).agg(F.sum("a_n").alias("met"))
-    return returners.unionByName(others)
+    pairs = (spread("a").join(spread("b"), ["department_id", "bucket"]).where("a.first <= b.last and b.first <= a.last")
+             .select("department_id", "a_stays", "b_stays", "b_n").distinct())
+    returned = pairs.groupBy("department_id", F.col("a_stays").alias("stays")).agg((F.sum("b_n") - 1).alias("returned"))
+    single = F.size("stays") == 1
+    sizes = shapes.groupBy("department_id").agg(F.coalesce(F.sum(F.when(single, F.col("n"))), F.lit(0)).alias("once"),
+                                                F.coalesce(F.sum(F.when(~single, F.col("n"))), F.lit(0)).alias("returners"))
+    others = F.when(single, F.col("returners")).otherwise(F.col("once"))
+    return (shapes.join(sizes, "department_id").join(_apart(once, returners), ["department_id", "stays"], "left")
+            .join(returned, ["department_id", "stays"], "left")
+            .select("department_id", "stays", (others - F.coalesce("apart", F.lit(0)) + F.coalesce("returned", F.lit(0))).alias("met")))
 
 
 def build_colleague_overlap(src: Sources, as_of: dt.date = AS_OF) -> DataFrame:
