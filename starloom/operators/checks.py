@@ -45,17 +45,17 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def orphan_summary(child: DataFrame, child_cols: Sequence[str], parent: DataFrame,
-                   parent_cols: Sequence[str]) -> DataFrame:
+                   parent_cols: Sequence[str], copies: str | None = None) -> DataFrame:
     """One row: orphan_rows and orphan_values of a reference child -> parent.
 
-    Rows with any null part are exempt.  The child is first reduced to its
+    Rows with any null part are exempt.  A row of ``child`` counts as often as its column ``copies`` says, if given.  The child is first reduced to its
     distinct values with their row counts (map-side combined), so the
     anti-join works on values, not rows, and a hot value cannot skew it.
     """
     child_cols, parent_cols = list(child_cols), list(parent_cols)
     renamed = [F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]
     values = (child.where(_all_set(child_cols))
-              .groupBy(*child_cols).agg(F.count(F.lit(1)).alias("_n")))
+              .groupBy(*child_cols).agg(F.sum(copies or F.lit(1)).alias("_n")))
     known = parent.select(*renamed).where(_all_set(child_cols)).distinct()
     missing = values.join(known, child_cols, "left_anti")
     return missing.agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import money2, title_key
+from starloom.operators.crossed import Crossed
 from starloom.operators.joins import spread_join
 from starloom.operators.numbering import number_rows
 from starloom.plans import dimensions as dims
@@ -83,12 +84,15 @@ def matched_trainings(d: Dimensions) -> DataFrame:
     return employees.join(trainings, employees.employee_id == trainings.training_id).join(departments, "department_id")
 
 
-def build_fact_employee_training(d: Dimensions) -> DataFrame:
-    """Each employee row with its matched training, repeated for every manager row of the
+def cross_employee_training(d: Dimensions) -> Crossed:
+    """Each employee row with its matched training, to be repeated for every manager row of the
     employee's department.  Departments are few, so each one's employees are dealt over several tasks."""
-    managers = d["dim_manager"].select("department_id", "manager_id")
-    rows = spread_join(matched_trainings(d), managers, "department_id", "employee_id")
-    return conform(rows, TABLES["fact_employee_training"])
+    return Crossed(matched_trainings(d), d["dim_manager"].select("department_id", "manager_id"), "department_id", "employee_id")
+
+
+def build_fact_employee_training(d: Dimensions) -> DataFrame:
+    """The training fact: employees times managers per department."""
+    return conform(cross_employee_training(d).rows(), TABLES["fact_employee_training"])
 
 
 def build_managed_trainings(d: Dimensions) -> DataFrame:
@@ -118,6 +122,9 @@ BUILDERS = {
     "fact_internet_sales": build_fact_internet_sales,
 }
 
+# Facts that grow with the product of their parts: a load checks the parts and builds rows only if they pass.
+CROSSED = {"fact_employee_training": cross_employee_training}
+
 
 def fact_man_power(spark: SparkSession, root: str) -> DataFrame:
     """Manpower fact: company-wide title counts per department, manager and job role."""

@@ -1,7 +1,7 @@
 """Creating, checking and loading the warehouse tables.
 
 A load stages every table once (the write cuts lineage and fixes the surrogate
-keys), runs the key, reference and width checks over the staged rows, and then
+keys; of a fact that grows with the product of its parts, only the parts), runs the key, reference and width checks over the staged rows, and then
 publishes only the tables that pass.  A failing table keeps its previous
 content.  Publishing renames the staged folder into place, so readers see either
 the previous table or the new one.
@@ -12,12 +12,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from starloom.operators.checks import orphan_summary, primary_key_summary, union_all, width_violations
+from starloom.operators.crossed import COPIES, Crossed
 from starloom.plans import dimensions, facts
 from starloom.plans.facts import Dimensions
 from starloom.plans.specs import DIMENSION_NAMES, FACT_NAMES, TABLES, TableSpec, conform
@@ -113,8 +115,8 @@ def build_tables(src: Sources) -> dict[str, DataFrame]:
 
 
 def stage_tables(src: Sources, staging_root: str, cluster: bool = True,
-                 fact_columns: Callable[[TableSpec], Iterable[str]] | None = None) -> dict[str, DataFrame]:
-    """Write every table once under ``staging_root`` and read it back.
+                 fact_columns: Callable[[TableSpec], Iterable[str]] | None = None) -> dict[str, DataFrame | Crossed]:
+    """Write every table once under ``staging_root`` and read it back; of a crossed fact, its parts.
 
     ``fact_columns`` names the columns of a fact that are wanted, so that the others are never computed; by default all.
     A fact without any is left out.
@@ -125,7 +127,7 @@ def stage_tables(src: Sources, staging_root: str, cluster: bool = True,
     which keeps Parquet min/max statistics tight for later lookups by key.
     """
     spark = src.spark
-    staged: dict[str, DataFrame] = {}
+    staged: dict[str, DataFrame | Crossed] = {}
 
     def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
         def task() -> None:
@@ -137,6 +139,14 @@ def stage_tables(src: Sources, staging_root: str, cluster: bool = True,
             staged[name] = spark.read.schema(StructType([f for f in TABLES[name].schema if f.name in rows.columns])).parquet(path)
         return task
 
+    def stage_parts(name: str) -> Callable[[], None]:
+        def task() -> None:
+            crossed = facts.CROSSED[name](d)
+            path = f"{staging_root}/{name}-parts"
+            crossed.left.write.mode("overwrite").parquet(path)
+            staged[name] = replace(crossed, left=spark.read.schema(crossed.left.schema).parquet(path))
+        return task
+
     def fact(name: str) -> DataFrame:
         rows = facts.BUILDERS[name](d)
         return rows.select(*dict.fromkeys(fact_columns(TABLES[name]))) if fact_columns else rows
@@ -144,35 +154,43 @@ def stage_tables(src: Sources, staging_root: str, cluster: bool = True,
     _run_all(stage(name, lambda name=name: dimensions.BUILDERS[name](src)) for name in DIMENSION_NAMES)
     d = Dimensions(src, frames=dict(staged))
     wanted = [name for name in FACT_NAMES if fact_columns is None or list(fact_columns(TABLES[name]))]
-    _run_all(stage(name, lambda name=name: fact(name)) for name in wanted)
+    _run_all(stage_parts(name) if name in facts.CROSSED else stage(name, lambda name=name: fact(name)) for name in wanted)
     return staged
 
 
-def primary_key_report(tables: Mapping[str, DataFrame], with_rows: bool = False) -> DataFrame:
+def primary_key_report(tables: Mapping[str, DataFrame | Crossed], with_rows: bool = False) -> DataFrame:
     """Per table: null_key_rows, repeated_keys, rows_in_repeats (and the row
     count with ``with_rows``)."""
+    def summary(table: DataFrame | Crossed, key: Iterable[str]) -> DataFrame:
+        return table.key_summary(key) if isinstance(table, Crossed) else primary_key_summary(table, key)
+
     report = union_all([
-        primary_key_summary(tables[name], TABLES[name].key).select(F.lit(name).alias("table_name"), "*")
+        summary(tables[name], TABLES[name].key).select(F.lit(name).alias("table_name"), "*")
         for name in TABLE_ORDER if name in tables
     ])
     return report if with_rows else report.drop("rows")
 
 
-def foreign_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _counted(table: DataFrame | Crossed, columns: Iterable[str]) -> DataFrame:
+    """Rows with ``columns`` and ``COPIES``, how many of the table's rows each stands for."""
+    return table.having(columns) if isinstance(table, Crossed) else table.withColumn(COPIES, F.lit(1))
+
+
+def foreign_key_report(tables: Mapping[str, DataFrame | Crossed]) -> DataFrame:
     """Per declared reference of a fact: orphan_rows."""
     parts = []
     for name in FACT_NAMES:
         if name not in tables:
             continue
         for ref in TABLES[name].references:
-            summary = orphan_summary(tables[name], ref.columns, tables[ref.parent], ref.parent_columns)
+            summary = orphan_summary(_counted(tables[name], ref.columns), ref.columns, tables[ref.parent], ref.parent_columns, COPIES)
             parts.append(summary.select(F.lit(name).alias("child_table"),
                                         F.lit(",".join(ref.columns)).alias("child_columns"),
                                         F.lit(ref.parent).alias("parent_table"), "orphan_rows"))
     return union_all(parts)
 
 
-def string_width_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def string_width_report(tables: Mapping[str, DataFrame | Crossed]) -> DataFrame:
     """Per declared text column: width and violating_rows.
 
     All columns of one table are measured in a single pass over it.
@@ -182,8 +200,8 @@ def string_width_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         if name not in tables or not TABLES[name].widths:
             continue
         widths = TABLES[name].widths
-        counts = tables[name].agg(*[
-            F.count(F.when(F.char_length(F.rtrim(F.col(c))) > w, 1)).alias(c) for c, w in widths
+        counts = _counted(tables[name], [c for c, _ in widths]).agg(*[
+            F.coalesce(F.sum(F.when(F.char_length(F.rtrim(F.col(c))) > w, F.col(COPIES))), F.lit(0)).alias(c) for c, w in widths
         ])
         entries = F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.lit(w).cast("int").alias("width"),
@@ -194,7 +212,7 @@ def string_width_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def _check_tables(tables: Mapping[str, DataFrame]) -> tuple[dict[str, list[str]], dict[str, int]]:
+def _check_tables(tables: Mapping[str, DataFrame | Crossed]) -> tuple[dict[str, list[str]], dict[str, int]]:
     """The failing tables with the checks that they fail, and every table's row count.
 
     The three reports run as concurrent jobs; each collects one row per
@@ -214,7 +232,7 @@ def _check_tables(tables: Mapping[str, DataFrame]) -> tuple[dict[str, list[str]]
     return failing, {r.table_name: r.rows for r in keys}
 
 
-def _failing_tables(tables: Mapping[str, DataFrame]) -> set[str]:
+def _failing_tables(tables: Mapping[str, DataFrame | Crossed]) -> set[str]:
     return set(_check_tables(tables)[0])
 
 
@@ -237,6 +255,9 @@ def load_run(spark: SparkSession, source_root: str, warehouse_root: str | None =
     try:
         staged = stage_tables(Sources.read(spark, source_root), staging_root)
         failing, rows = _check_tables(staged)
+        for name in facts.CROSSED.keys() - failing.keys():  # before their parts are published, and so moved
+            built = conform(staged[name].rows(), TABLES[name])
+            built.sortWithinPartitions(*TABLES[name].key).write.parquet(f"{staging_root}/{name}")
         for name in TABLE_ORDER:
             if name not in failing:
                 publish(spark, f"{staging_root}/{name}", table_path(warehouse_root, name))
@@ -269,7 +290,7 @@ def warehouse_load_history(spark: SparkSession, root: str) -> DataFrame:
     return record_load(spark, root, warehouse_root)
 
 
-def _report(spark: SparkSession, root: str, warehouse_root: str | None, report: Callable[[Mapping[str, DataFrame]], DataFrame],
+def _report(spark: SparkSession, root: str, warehouse_root: str | None, report: Callable[[Mapping[str, DataFrame | Crossed]], DataFrame],
             fact_columns: Callable[[TableSpec], Iterable[str]]) -> DataFrame:
     """``report`` on the tables stored under ``warehouse_root`` (those never loaded are created empty), or,
     without one, on tables built from the sources for this check, with only those ``fact_columns`` that it reads, and removed after it.  A report has one row per table, reference or column."""
