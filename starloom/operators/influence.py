@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import deal_alike
 from starloom.session import shared_dir
 
 
@@ -17,22 +18,26 @@ def influence(edges: DataFrame, source: str, target: str, weight: str, damping:
 
     What goes to all nodes equally only scales the scores, so it is left out until the end: scores are
     one for each node, plus what travels along the edges, round by round, until what still travels cannot matter.
+    The edges stay dealt by their source, and each round's scores are dealt to them: no table is sent to every executor.
     """
     spark = edges.sparkSession
     shared_dir(spark)
     links = edges.select(F.col(source).alias("u"), F.col(target).alias("v"), F.col(weight).cast("double").alias("w"))
     totals = links.groupBy("u").agg(F.sum("w").alias("total"))
-    links = links.join(totals, "u").select("u", "v", (F.col("w") / F.col("total") * damping).alias("part")).checkpoint()
+    links = links.join(totals.hint("merge"), "u").select("u", "v", (F.col("w") / F.col("total") * damping).alias("part")).checkpoint()
     arriving = links.select(F.explode(F.array("u", "v")).alias("node")).distinct().withColumn("score", F.lit(1.0)).checkpoint()
     rounds = [arriving]
+    links = deal_alike("u", links)[0].sortWithinPartitions("u").persist()
+    parts = links.rdd.getNumPartitions()
     while True:
-        arriving = (links.join(arriving, F.col("u") == F.col("node")).groupBy("v").agg(F.sum(F.col("part") * F.col("score")).alias("score"))
+        arriving = (links.join(arriving.repartition(parts, "node").hint("merge"), F.col("u") == F.col("node")).groupBy("v").agg(F.sum(F.col("part") * F.col("score")).alias("score"))
                     .withColumnRenamed("v", "node").checkpoint())
         # Each round moves at most ``damping`` of the last one, and every node's own score is at least one.
         left = arriving.agg(F.sum("score")).first()[0] or 0.0
         rounds.append(arriving)
         if left / (1 - damping) <= tolerance:
             break
+    links.unpersist()
     scores = rounds[0]
     for more in rounds[1:]:
         scores = scores.unionByName(more)
