@@ -7,6 +7,7 @@ any pair of owners is out of balance, and no pairs are compared.
 
 Owners trade in rounds, many at once: each bids with those that fall into its slot, and the one with the highest need always meets the
 one with the lowest load.  Afterwards items go back to their first owners, as many at once as the balance allows.
+Joins are merge joins: broadcasting would send every table through the driver, over and over again.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def _stored(rows: DataFrame, folder: str) -> DataFrame:
 def _loads(held: DataFrame, owners: DataFrame, folder: str) -> DataFrame:
     """Per owner: load, lightest item with its weight, need."""
     sums = held.groupBy(F.col("at").alias("owner")).agg(F.sum("weight").alias("load"), F.min(F.struct("weight", "item")).alias("light"))
-    rows = (owners.join(sums, "owner", "left")
+    rows = (owners.join(sums.hint("merge"), "owner", "left")
             .select("owner", F.coalesce("load", F.lit(0)).cast(WIDE4).alias("load"), F.col("light.weight").alias("lightest"), F.col("light.item").alias("lightest_item"))
             .withColumn("need", _need(F.col("load"), F.col("lightest"))))
     return _stored(rows, folder)
@@ -57,7 +58,7 @@ def _trades(loads: DataFrame, turn: int) -> DataFrame | None:
     slot = F.when(F.col("owner").isin(state.first, state.last), -1).otherwise(F.pmod(F.xxhash64("owner", F.lit(turn)), F.lit(min(sides))))
     givers = loads.where(asks).select(slot.alias("slot"), F.col("owner").alias("giver"), "load", "need", "lightest", "lightest_item")
     takers = loads.where(spare).select(slot.alias("slot"), F.col("owner").alias("to"), F.col("load").alias("low"))
-    met = givers.join(takers, "slot").where("need > low * 11").withColumn("half", ((F.col("load") - F.col("low")) / 2).cast(WIDE4))
+    met = givers.join(takers.hint("merge"), "slot").where("need > low * 11").withColumn("half", ((F.col("load") - F.col("low")) / 2).cast(WIDE4))
     bids = met.groupBy("giver").agg(F.min_by(F.struct("to", "need", "half", "lightest", "lightest_item"), F.struct("low", "to")).alias("bid"))
     best = bids.groupBy("bid.to").agg(F.max_by(F.struct("giver", "bid"), F.struct("bid.need", "giver")).alias("best"))
     return best.select("best.giver", "best.bid.*").drop("need")
@@ -65,19 +66,19 @@ def _trades(loads: DataFrame, turn: int) -> DataFrame | None:
 
 def _given(held: DataFrame, trades: DataFrame) -> DataFrame:
     """(item, to): what each giver hands over: heavy items first, up to half of the difference, or else its lightest item."""
-    offered = held.join(trades, F.col("at") == F.col("giver")).where("weight <= half or item = lightest_item")
+    offered = held.join(trades.hint("merge"), F.col("at") == F.col("giver")).where("weight <= half or item = lightest_item")
     # Running sums, first of buckets and then inside each, as one owner may hold a large part of all items.
     offered = offered.withColumn("bucket", F.struct(-F.floor(F.log2("weight")), F.pmod(F.xxhash64("item"), F.lit(_BUCKETS))))
     sums = offered.groupBy("giver", "bucket").agg(F.sum("weight").alias("sum"))
     before = Window.partitionBy("giver").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("giver", "bucket", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("before"))
     inside = Window.partitionBy("giver", "bucket").orderBy("item")
-    return (offered.join(sums, ["giver", "bucket"]).withColumn("sum", F.col("before") + F.sum("weight").over(inside))
+    return (offered.join(sums.hint("merge"), ["giver", "bucket"]).withColumn("sum", F.col("before") + F.sum("weight").over(inside))
             .where("sum <= half or (lightest > half and item = lightest_item)").select(F.col("item").alias("gone"), "to"))
 
 
 def _moved(held: DataFrame, moves: DataFrame) -> DataFrame:
-    return (held.join(moves, F.col("item") == F.col("gone"), "left")
+    return (held.join(moves.hint("merge"), F.col("item") == F.col("gone"), "left")
             .select("item", "weight", "own", F.coalesce("to", "at").alias("at")))
 
 
@@ -91,10 +92,10 @@ def _returns(held: DataFrame, loads: DataFrame) -> DataFrame | None:
         return F.coalesce(*(F.when(~F.lit(r[0]).isin(F.col("own"), F.col("at")), F.lit(r[1]).cast(WIDE4)) for r in rows), F.lit(None).cast(WIDE4))
 
     home = loads.select(F.col("owner").alias("own"), F.col("load").alias("home_load"), F.col("lightest").alias("home_lightest"))
-    second = held.join(loads, F.col("at") == F.col("owner")).where("item != lightest_item").groupBy("at").agg(F.min("weight").alias("second"))
-    there = loads.select(F.col("owner").alias("at"), "load", "lightest", "lightest_item").join(second, "at", "left")
+    second = held.join(loads.hint("merge"), F.col("at") == F.col("owner")).where("item != lightest_item").groupBy("at").agg(F.min("weight").alias("second"))
+    there = loads.select(F.col("owner").alias("at"), "load", "lightest", "lightest_item").join(second.hint("merge"), "at", "left")
     lightest_left = F.when(F.col("item") == F.col("lightest_item"), F.col("second")).otherwise(F.col("lightest"))
-    back = (held.where("own != at").join(home, "own").join(there, "at")
+    back = (held.where("own != at").join(home.hint("merge"), "own").join(there.hint("merge"), "at")
             .withColumn("left", F.col("load") - F.col("weight")).withColumn("reached", F.col("home_load") + F.col("weight"))
             .withColumn("asks", _need(F.col("reached"), F.least("home_lightest", "weight")))
             .withColumn("high", F.greatest("asks", _need(F.col("left"), lightest_left), of_others(needs)))
@@ -109,7 +110,7 @@ def _returns(held: DataFrame, loads: DataFrame) -> DataFrame | None:
     fit = fit.withColumn("best", F.col("item") == F.lit(best.item)).select("item", F.explode(F.array("own", "at")).alias("owner"), "best", "room")
     chosen = fit.groupBy("owner").agg(F.max_by("item", F.struct("best", "room", "item")).alias("gone"))
     chosen = chosen.groupBy("gone").count().where("count = 2")  # the first choice of both owners
-    return chosen.join(back, F.col("gone") == F.col("item")).select("gone", F.col("own").alias("to"))
+    return chosen.join(back.hint("merge"), F.col("gone") == F.col("item")).select("gone", F.col("own").alias("to"))
 
 
 def balance(items: DataFrame, owners: DataFrame) -> DataFrame:
