@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import utc_date
@@ -20,29 +20,33 @@ def frequent_sequences(bought: DataFrame, most_days: int = 30, support: str = "0
     ``bought`` has customer, item and day (a date).  A customer follows a sequence by buying its items in order, each 1 to
     ``most_days`` days after the one before; other purchases in between do not matter.
 
-    Sequences grow by one item a round.  Of each customer and sequence all days on which it can end are kept, so a
-    longer one only has to look back ``most_days`` from each purchase.  A sequence that too few follow grows no further.
+    Sequences grow by one item a round.  Each row has a customer's purchases, a sequence and all days on which it can end, so
+    that it grows where it lies, without a shuffle.  One that too few follow, or follow without its first item, grows no further.
     """
     spark = bought.sparkSession
     shared_dir(spark)
-    days = bought.select("customer", "item", F.unix_date("day").alias("day")).dropna().distinct().checkpoint()
-    customers = days.select("customer").distinct().count()
+    days = bought.select("customer", "item", F.unix_date("day").alias("day")).dropna()
+    # Histories are small beside what grows from them, so the number of tasks does not follow their size.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    histories = (days.repartition(parts, "customer").groupBy("customer", "item").agg(F.collect_set("day").alias("days"))
+                 .groupBy("customer").agg(F.collect_list(F.struct("item", "days")).alias("bought")).checkpoint())
+    customers = histories.count()
     least = max(1, math.ceil(Fraction(support) * customers))
-    back = Window.partitionBy("customer", "items").orderBy("day").rangeBetween(-most_days, -1)
-    ends = days.select("customer", F.array("item").alias("items"), "day")
+
+    # The days on which one may buy the next item.
+    reach = F.array_distinct(F.flatten(F.transform("ends", lambda end: F.sequence(end + 1, end + most_days))))
+    ends = histories.select("bought", F.inline("bought")).select("bought", F.array("item").alias("items"), F.col("days").alias("ends"))
     found = []
     while True:
-        counts = (ends.select("customer", "items").distinct().groupBy("items").agg(F.count(F.lit(1)).alias("customers"))
-                  .where(F.col("customers") >= least).checkpoint())
+        counts = ends.groupBy("items").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least).checkpoint()
         if counts.isEmpty():
             break
         found.append(counts)
-        ends = ends.join(counts.select("items"), "items").select("customer", "items", "day")
-        tried = ends.select("customer", "items").distinct().join(days, "customer").select("customer", "items", "day", "item")
-        events = tried.unionByName(ends.withColumn("item", F.lit(None).cast("string")))
-        ended = F.count(F.when(F.col("item").isNull(), 1)).over(back)
-        ends = (events.withColumn("ended", ended).where("item is not null and ended > 0")
-                .select("customer", F.concat("items", F.array("item")).alias("items"), "day").checkpoint())
+        frequent = F.broadcast(counts.select("items"))  # few: every customer follows few, and each needs many customers
+        longer = (ends.join(frequent, "items").select("bought", "items", reach.alias("reach")).select("*", F.inline("bought"))
+                  .withColumn("items", F.concat("items", F.array("item"))).withColumn("tail", F.expr("slice(items, 2, size(items))")))
+        ends = (longer.join(frequent.withColumnRenamed("items", "tail"), "tail", "left_semi")
+                .select("bought", "items", F.array_intersect("days", "reach").alias("ends")).where(F.size("ends") > 0).checkpoint())
     result = spark.createDataFrame([], "items array<string>, customers long")
     for counts in found[1:]:
         result = result.unionByName(counts)
