@@ -69,7 +69,7 @@ class CompleteOrders:
         """Take in one batch of arrivals and decide the orders that it completes, or shows to be overdue."""
         own, before = batch_id % 2, (batch_id - 1) % 2
         decided = self.decisions.read(before=batch_id).select("sales_order_id")
-        new = batch.distinct().join(decided, "sales_order_id", "left_anti")
+        new = batch.join(decided, "sales_order_id", "left_anti")
         arrivals = new.unionByName(self.pending.read(batches=[before]).drop("batch_id")).distinct().checkpoint()
         is_line = F.col("revision_number").isNull()
         upto = (batch.select(F.when(~is_line, F.col("moment")).alias("headers_upto"), F.when(is_line, F.col("moment")).alias("lines_upto"))
