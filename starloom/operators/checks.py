@@ -48,16 +48,16 @@ def orphan_summary(child: DataFrame, child_cols: Sequence[str], parent: DataFram
                    parent_cols: Sequence[str], copies: str | None = None) -> DataFrame:
     """One row: orphan_rows and orphan_values of a reference child -> parent.
 
-    Rows with any null part are exempt.  A row of ``child`` counts as often as its column ``copies`` says, if given.  The child is first reduced to its
-    distinct values with their row counts (map-side combined), so the
-    anti-join works on values, not rows, and a hot value cannot skew it.
+    Rows with any null part are exempt.  A row of ``child`` counts as often as its column ``copies`` says, if given.  Both
+    tables' values are counted in one aggregation (map-side combined), so that neither is sorted and a hot value cannot skew it.
     """
     child_cols, parent_cols = list(child_cols), list(parent_cols)
     renamed = [F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]
-    values = (child.where(_all_set(child_cols))
-              .groupBy(*child_cols).agg(F.sum(copies or F.lit(1)).alias("_n")))
-    known = parent.select(*renamed).where(_all_set(child_cols)).distinct()
-    missing = values.join(known, child_cols, "left_anti")
+    named = child.select(*child_cols, (F.col(copies) if copies else F.lit(1)).cast("long").alias("_n"), F.lit(False).alias("_known"))
+    known = parent.select(*renamed, F.lit(0).cast("long").alias("_n"), F.lit(True).alias("_known"))
+    missing = (named.unionByName(known).where(_all_set(child_cols))
+               .groupBy(*child_cols).agg(F.sum("_n").alias("_n"), F.max("_known").alias("_known"))
+               .where(~F.col("_known")))
     return missing.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"),
         F.count(F.lit(1)).cast("long").alias("orphan_values"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import day_name, full_name, money2, title_key, week_of_year_sunday
-from starloom.operators.joins import deal_alike, spread_join
+from starloom.operators.joins import busy_keys, deal_alike, spread_join
 from starloom.operators.numbering import number_rows
 from starloom.operators.revisions import current_orders, distinct_lines, latest_quotas
 from starloom.plans.specs import TABLES, conform
@@ -190,11 +190,12 @@ def build_reachable_customers(src: Sources) -> DataFrame:
 
 def _customer_orders(src: Sources, contacts: DataFrame) -> DataFrame:
     """Customers with their addresses and ``contacts``, a handful of rows each, joined to their
-    orders last and in shares, so that a customer with very many orders fills several tasks."""
+    orders last, those of a customer with very many orders in shares, so that they fill several tasks."""
     customers = src.sales_customer.select("customer_id", "territory_id", "account_number")
     addresses = src.person_address.select(F.col("business_entity_id").alias("customer_id"), "address_id")
     orders = current_orders(src.order_header, ["sales_order_id", "customer_id", "total_due"])
-    rows = spread_join(orders, customers.join(addresses, "customer_id").join(contacts, "customer_id"), "customer_id", "sales_order_id")
+    rows = spread_join(orders, customers.join(addresses, "customer_id").join(contacts, "customer_id"), "customer_id", "sales_order_id",
+                       busy=busy_keys(src.order_header, "customer_id"))
     return conform(rows.withColumn("total_due", money2("total_due")), TABLES["dim_customer"])
 
 

@@ -27,6 +27,19 @@ def test_orphans_exempt_nulls_and_count_values(spark):
     assert (r.orphan_rows, r.orphan_values) == (3, 2)
 
 
+def test_orphans_are_counted_without_a_join_or_a_sort(spark):
+    child, parent = (spark.range(n).select((F.col("id") * 2).alias("p")) for n in (9, 5))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be broadcast
+    try:
+        summary = orphan_summary(child, ["p"], parent, ["p"])
+        plan = summary._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Sort" not in plan
+        assert tuple(summary.first()) == (4, 4)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_width_ignores_trailing_spaces_and_counts_code_points(spark):
     df = spark.createDataFrame([("abc  ",), ("abcd",), ("日本語",), (None,)], "s string")
     assert width_violations(df, "s", 3).first().violating_rows == 1

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fixture import golden_sources
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import busy_keys, spread_join
 from starloom.plans import facts, reports
 from starloom.plans.dimensions import build_reachable_customers
 from starloom.plans.facts import Dimensions
@@ -42,3 +42,15 @@ def test_a_small_input_with_a_large_result_fills_several_tasks(spark):
     few = spark.range(50).select(F.lit(1).alias("k"), F.col("id").alias("v")).coalesce(1)
     joined = spread_join(many, few, "k", "id")
     assert joined.select(F.spark_partition_id()).distinct().count() > 2 and joined.count() == 100_000
+
+
+def test_only_busy_keys_are_dealt(spark):
+    many = spark.range(2000).select(F.when(F.col("id") < 1000, 1).otherwise(F.col("id") % 20 + 2).alias("k"), "id")
+    few = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (3, "d"), (99, "e"), (None, "f")], "k long, v string")
+    busy = busy_keys(many, "k", at_least=500)
+    assert [r.k for r in busy.collect()] == [1]
+    joined = spread_join(many, few, "k", "id", busy=busy)
+    assert joined.columns == ["k", "id", "v"]
+    tasks = [r.k for r in joined.select("k", F.spark_partition_id()).distinct().collect()]
+    assert tasks.count(1) > 2 and tasks.count(3) == 1
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, many.join(few, "k").collect()))
