@@ -32,7 +32,8 @@ def test_current_orders_are_limited_before_the_shuffle(spark):
 
 def test_order_lines_are_repartitioned_once_by_order(spark):
     plan = _plan(jobs()["dim_product_sales"](spark, data_dir("sf0.001")))
-    assert plan.count("REPARTITION_BY_COL") == 1
+    lines_and_headers = plan.count("REPARTITION_BY_NUM")
+    assert lines_and_headers == 2 and "REPARTITION_BY_COL" not in plan
 
 
 def test_open_assignment_filter_reaches_the_scan(spark):
